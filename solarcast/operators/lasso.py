@@ -114,39 +114,96 @@ def _kkt_solve(G, c, alpha, w):
     return out, ok
 
 
-def solve_lasso(G, c, alpha, max_sweeps: int = 200_000, check_every: int = 10):
+def _objective(G, c, alpha, w):
+    return 0.5 * w @ G @ w - c @ w + alpha * np.abs(w).sum()
+
+
+def feature_sign_search(G, c, alpha, w0=None, max_steps: int = 10_000):
+    """Exact Lasso solution of one problem by feature-sign search.
+
+    Lee, Battle, Raina and Ng, "Efficient sparse coding algorithms", NIPS 2006:
+    guess the signs, solve the equality-constrained quadratic on the active
+    set, line-search over the sign changes, and repeat until the optimality
+    conditions hold. The objective decreases at every step, so it ends in a
+    finite number of steps. Warm-started from ``w0`` when given.
+    """
+    p = c.shape[0]
+    w = np.zeros(p) if w0 is None else w0.astype(float).copy()
+    usable = np.diag(G) > 0
+    w[~usable] = 0.0
+    tol = 1e-11 * (1.0 + np.abs(c).max() + alpha)
+    for _ in range(max_steps):
+        grad = G @ w - c
+        theta = np.sign(w)
+        active = theta != 0
+        if np.all(np.abs(grad[active] + alpha * theta[active]) <= tol):
+            viol = np.where(~active & usable, np.abs(grad) - alpha, -np.inf)
+            i = int(np.argmax(viol))
+            if viol[i] <= tol:
+                return w
+            theta[i] = -np.sign(grad[i])
+            active[i] = True
+        A = np.nonzero(active)[0]
+        GAA = G[np.ix_(A, A)]
+        rhs = c[A] - alpha * theta[A]
+        try:
+            target = np.linalg.solve(GAA, rhs)
+        except np.linalg.LinAlgError:
+            target = np.linalg.lstsq(GAA, rhs, rcond=None)[0]
+        new = np.zeros(p)
+        new[A] = target
+        d = new - w
+        steps = [1.0]
+        for j in A:
+            if d[j] != 0:
+                t = -w[j] / d[j]
+                if 0 < t < 1:
+                    steps.append(t)
+        best_t, best_obj = None, np.inf
+        for t in steps:
+            cand = w + t * d
+            for j in A:
+                if d[j] != 0 and abs(t - (-w[j] / d[j])) <= 1e-15:
+                    cand[j] = 0.0
+            val = _objective(G, c, alpha, cand)
+            if val < best_obj:
+                best_t, best_obj, best_w = t, val, cand
+        if best_t is None:
+            return w
+        w = best_w
+    return w
+
+
+def solve_lasso(G, c, alpha, cd_checks=(5, 20, 60)):
     """Exact Lasso solutions of ``min 0.5 w'Gw - c'w + alpha |w|_1`` for a stack of problems.
 
     ``G`` is (B, p, p) positive semi-definite with zero rows for constant
-    features, ``c`` is (B, p) and ``alpha`` (B,). Coordinate descent runs on
-    all unfinished problems at once; every ``check_every`` sweeps the current
-    signs are solved exactly and checked against the optimality conditions.
+    features, ``c`` is (B, p) and ``alpha`` (B,). A short coordinate-descent
+    pass runs on all problems at once and the signs it finds are solved
+    exactly and verified; problems whose signs are not settled by then (ill
+    conditioned ones) are finished one by one by feature-sign search.
     """
     B, p = c.shape
     w = np.zeros((B, p))
     done = np.zeros(B, dtype=bool)
     diag = np.einsum("bjj->bj", G)
     safe_diag = np.where(diag > 0, diag, 1.0)
-    for sweep in range(1, max_sweeps + 1):
+    for sweep in range(1, max(cd_checks) + 1):
         idx = np.nonzero(~done)[0]
         if idx.size == 0:
             break
         Gi, ci, ai, di, si = G[idx], c[idx], alpha[idx], diag[idx], safe_diag[idx]
         wi = w[idx]
-        change = np.zeros(idx.size)
         for j in range(p):
             rho = ci[:, j] - np.einsum("bk,bk->b", Gi[:, j, :], wi) + di[:, j] * wi[:, j]
-            new = np.where(di[:, j] > 0, _soft(rho, ai) / si[:, j], 0.0)
-            change = np.maximum(change, np.abs(new - wi[:, j]))
-            wi[:, j] = new
+            wi[:, j] = np.where(di[:, j] > 0, _soft(rho, ai) / si[:, j], 0.0)
         w[idx] = wi
-        settled = change <= 1e-14 * (1 + np.abs(wi).max(axis=1))
-        if sweep % check_every == 0 or settled.any():
+        if sweep in cd_checks:
             solved, ok = _kkt_solve(Gi, ci, ai, wi)
             w[idx[ok]] = solved[ok]
             done[idx[ok]] = True
-            stuck = settled & ~ok
-            done[idx[stuck]] = True
+    for b in np.nonzero(~done)[0]:
+        w[b] = feature_sign_search(G[b], c[b], alpha[b], w[b])
     return w
 
 
