@@ -56,3 +56,7 @@ UNKNOWN_AREA = "UNKNOWN"
 
 # The date the bundled fleet snapshot was taken; the default run date.
 SNAPSHOT_DATE = "2025-06-29"
+
+# First and last day of the bundled fleet data, the default span of backfills.
+SPAN_START = "2025-06-01"
+SPAN_END = "2025-06-30"

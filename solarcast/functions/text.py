@@ -14,7 +14,7 @@ def _col(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def symbol_key(c) -> Column:

@@ -29,12 +29,19 @@ def to_date_value(day) -> _dt.date:
 
 
 def day_lit(day) -> Column:
-    """A DATE literal."""
+    """A DATE literal (a DATE column is returned as it is)."""
+    if isinstance(day, Column):
+        return day
     return F.lit(to_date_value(day).isoformat()).cast("date")
 
 
 def midnight(day, days: int = 0) -> Column:
-    """A zone-free timestamp literal at 00:00 of ``day`` plus ``days`` days."""
+    """00:00 of ``day`` plus ``days`` days, zone-free.
+
+    ``day`` is a date value (giving a literal) or a DATE column.
+    """
+    if isinstance(day, Column):
+        return F.date_add(day, days).cast("timestamp_ntz")
     d = to_date_value(day) + _dt.timedelta(days=days)
     return F.lit(d.isoformat() + " 00:00:00").cast("timestamp_ntz")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.constants import FEATURES, SITE_KEYS, TARGET
@@ -14,8 +14,10 @@ from solarcast.functions.time import hour_start, in_day, to_date_value
 from solarcast.plans.training import holdout_metrics, score, train
 
 
-def forecast_day(as_of) -> _dt.date:
-    """The day a run on ``as_of`` forecasts: the next day."""
+def forecast_day(as_of):
+    """The day a run on ``as_of`` forecasts: the next day (a date, or a DATE column)."""
+    if isinstance(as_of, Column):
+        return F.date_add(as_of, 1)
     return to_date_value(as_of) + _dt.timedelta(days=1)
 
 
@@ -82,3 +84,10 @@ def fixture_summary(view: DataFrame, as_of, keys: Sequence[str] = SITE_KEYS) ->
             "val_mae", "val_mse", "val_r2", "test_mae", "test_mse", "test_r2", "forecast_kwh",
         )
     )
+
+
+def report_from_forecast(forecast: DataFrame, view: DataFrame, keys: Sequence[str] = SITE_KEYS) -> DataFrame:
+    """Forecast rows with the report columns of the feature table, power replaced."""
+    keys = list(keys)
+    context = view.drop(TARGET)
+    return forecast.select(*keys, "ts", TARGET).join(context, [*keys, "ts"])
