@@ -174,14 +174,61 @@ def feature_sign_search(G, c, alpha, w0=None, max_steps: int = 10_000):
     return w
 
 
+def enumerate_signs(G, c, alpha, max_features: int = 7):
+    """Exact solutions by trying every sign pattern at once, for few features.
+
+    Each feature is negative, zero or positive: 3^p patterns. For every
+    pattern the active set is solved for all problems in one batched call and
+    checked against the optimality conditions; the pattern that verifies is
+    the solution. Returns the solutions and which problems were solved.
+    """
+    B, p = c.shape
+    w = np.zeros((B, p))
+    ok = np.zeros(B, dtype=bool)
+    if p > max_features or B == 0:
+        return w, ok
+    usable = np.einsum("bjj->bj", G) > 0
+    for code in range(3 ** p):
+        signs = np.array([(code // 3 ** j) % 3 - 1 for j in range(p)], dtype=float)
+        A = np.nonzero(signs)[0]
+        todo = np.nonzero(~ok & np.all(usable[:, A], axis=1))[0] if A.size else np.nonzero(~ok)[0]
+        if todo.size == 0:
+            continue
+        cand = np.zeros((todo.size, p))
+        if A.size:
+            GAA = G[todo][:, A][:, :, A]
+            rhs = c[todo][:, A] - alpha[todo, None] * signs[A]
+            det_ok = np.abs(np.linalg.det(GAA)) > 1e-300
+            sol = np.zeros((todo.size, A.size))
+            if det_ok.any():
+                sol[det_ok] = np.linalg.solve(GAA[det_ok], rhs[det_ok][..., None])[..., 0]
+            sol[~det_ok] = np.nan
+            cand[:, A] = sol
+        grad = c[todo] - np.einsum("bjk,bk->bj", G[todo], cand)
+        a = alpha[todo, None]
+        signs_hold = np.all(np.sign(cand[:, A]) == signs[A], axis=1) if A.size else np.ones(todo.size, bool)
+        inactive = np.ones(p, dtype=bool)
+        inactive[A] = False
+        bound = a * (1 + 1e-9) + 1e-12 * (1 + np.abs(c[todo]))
+        inactive_hold = np.all(np.where(inactive, np.abs(grad) <= bound, True), axis=1)
+        good = signs_hold & inactive_hold & np.all(np.isfinite(cand), axis=1)
+        w[todo[good]] = cand[good]
+        ok[todo[good]] = True
+        if ok.all():
+            break
+    return w, ok
+
+
 def solve_lasso(G, c, alpha, cd_checks=(5, 20, 60)):
     """Exact Lasso solutions of ``min 0.5 w'Gw - c'w + alpha |w|_1`` for a stack of problems.
 
     ``G`` is (B, p, p) positive semi-definite with zero rows for constant
     features, ``c`` is (B, p) and ``alpha`` (B,). A short coordinate-descent
     pass runs on all problems at once and the signs it finds are solved
-    exactly and verified; problems whose signs are not settled by then (ill
-    conditioned ones) are finished one by one by feature-sign search.
+    exactly and verified. Problems whose signs are not settled by then (ill
+    conditioned ones) are solved by trying every sign pattern in batched
+    solves when there are few features, else one by one by feature-sign
+    search.
     """
     B, p = c.shape
     w = np.zeros((B, p))
@@ -202,8 +249,12 @@ def solve_lasso(G, c, alpha, cd_checks=(5, 20, 60)):
             solved, ok = _kkt_solve(Gi, ci, ai, wi)
             w[idx[ok]] = solved[ok]
             done[idx[ok]] = True
-    for b in np.nonzero(~done)[0]:
-        w[b] = feature_sign_search(G[b], c[b], alpha[b], w[b])
+    rest = np.nonzero(~done)[0]
+    if rest.size:
+        solved, ok = enumerate_signs(G[rest], c[rest], alpha[rest])
+        w[rest[ok]] = solved[ok]
+        for b in rest[~ok]:
+            w[b] = feature_sign_search(G[b], c[b], alpha[b], w[b])
     return w
 
 
@@ -324,6 +375,11 @@ def fit_from_moments(
     packed = moments.groupBy(*keys).agg(
         F.collect_list(F.struct("block", "n", "mean", "cov")).alias("blocks")
     )
+    # The moment rows are tiny but the solve is CPU work: spread the series
+    # over the configured number of shuffle partitions so that adaptive
+    # execution does not coalesce them into one Python worker.
+    n_parts = int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = packed.repartition(n_parts, *keys) if keys else packed
     key_fields = [moments.schema[c] for c in keys]
     return packed.mapInPandas(_solver(keys, p, alphas, with_folds), fit_schema(key_fields))
 

@@ -123,7 +123,7 @@ def train_and_validate(spark: SparkSession, tables_dir: str, as_of: str = SNAPSH
 
 def _train_from_split(split: DataFrame, keys=SITE_KEYS) -> Training:
     keys = list(keys)
-    fits = tuning.fold_fits(split, keys)
+    fits = tuning.fold_fits(split, keys).checkpoint()
     scores = tuning.cv_scores(split, fits, keys)
     best = tuning.best_alpha(scores, keys)
     models = tuning.tuned_models(fits, best, keys)

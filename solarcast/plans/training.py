@@ -35,11 +35,14 @@ def train(view: DataFrame, as_of, keys: Sequence[str] = SITE_KEYS, alphas: Seque
     """Train one model per series on history before ``as_of``.
 
     Series with fewer than six training rows cannot be cross-validated and
-    get no model.
+    get no model. Runs the moment aggregation and the solver at once (see
+    ``fits``); the rest stays lazy.
     """
     keys = list(keys)
     split = split_rows(view, as_of, keys, features=features, target=target)
-    fits = tuning.fold_fits(split, keys, alphas, features, target)
+    # The fits (a few rows per series) feed both the search and the refit; a
+    # checkpoint in the shared folder runs the solver once for both.
+    fits = tuning.fold_fits(split, keys, alphas, features, target).checkpoint()
     scores = tuning.cv_scores(split, fits, keys, alphas, features, target)
     best = tuning.best_alpha(scores, keys)
     models = tuning.tuned_models(fits, best, keys, features)
