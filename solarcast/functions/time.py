@@ -28,6 +28,11 @@ def to_date_value(day) -> _dt.date:
     return _dt.date.fromisoformat(str(day)[:10])
 
 
+def shift_day(day, days: int) -> _dt.date:
+    """The date ``days`` days after ``day``."""
+    return to_date_value(day) + _dt.timedelta(days=days)
+
+
 def day_lit(day) -> Column:
     """A DATE literal (a DATE column is returned as it is)."""
     if isinstance(day, Column):

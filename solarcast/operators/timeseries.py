@@ -24,7 +24,7 @@ from solarcast.constants import (
     VALIDATION_FRACTION,
 )
 from solarcast.operators.features import complete_features
-from solarcast.functions.time import day_of, in_day, midnight
+from solarcast.functions.time import day_of, in_day, midnight, shift_day
 
 SPLIT_TRAIN, SPLIT_VALIDATION, SPLIT_TEST = "train", "validation", "test"
 
@@ -126,7 +126,7 @@ def load_counts(view: DataFrame, as_of, drop_last: int = DROP_LAST_ROWS) -> Data
     hist = F.col("ts") < midnight(as_of)
     counts = view.groupBy("site_id").agg(
         F.count("*").alias("n_loaded"),
-        F.count_if(in_day("ts", _next_day(as_of))).alias("n_tomorrow"),
+        F.count_if(in_day("ts", shift_day(as_of, 1))).alias("n_tomorrow"),
         F.count_if(hist).alias("n_history"),
         F.count_if(hist & ~complete_features()).alias("n_null_dropped"),
     )
@@ -138,14 +138,6 @@ def load_counts(view: DataFrame, as_of, drop_last: int = DROP_LAST_ROWS) -> Data
     )
 
 
-def _next_day(as_of):
-    import datetime as _dt
-
-    from solarcast.functions.time import to_date_value
-
-    return to_date_value(as_of) + _dt.timedelta(days=1)
-
-
 def forecast_day_check(view: DataFrame, sites: DataFrame, as_of) -> DataFrame:
     """Per site in the register: rows for tomorrow, rows of history, and readiness.
 
@@ -153,7 +145,7 @@ def forecast_day_check(view: DataFrame, sites: DataFrame, as_of) -> DataFrame:
     partial day passes. Sites missing from the view have zero counts.
     """
     counts = view.groupBy("site_id").agg(
-        F.count_if(in_day("ts", _next_day(as_of))).alias("n_rows"),
+        F.count_if(in_day("ts", shift_day(as_of, 1))).alias("n_rows"),
         F.count_if(F.col("ts") < midnight(as_of)).alias("n_history"),
     )
     out = sites.select("site_id").distinct().join(counts, "site_id", "left")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from solarcast.constants import SNAPSHOT_DATE, SPAN_END, SPAN_START
 from solarcast.operators import energy as en

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarcast.constants import FEATURES, SITE_KEYS, SNAPSHOT_DATE, TARGET
+from solarcast.constants import FEATURES, SITE_KEYS, SNAPSHOT_DATE
 from solarcast.operators import lasso, tuning
 from solarcast.operators import timeseries as tsr
 from solarcast.plans.features import materialized_view

@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
 
 import pytest
@@ -211,3 +210,14 @@ def test_report_store_replaces_only_its_partition(spark, scratch):
     assert got.filter("kind = 'Prediction'").agg(F.min("pv_power_w_avg")).first()[0] == 100.0
     cat = {r.label: r.n_rows for r in rs.catalog(got).collect()}
     assert cat == {"Prediction_2024-01-01": 3, "Utfall_2024-01-01": 2}
+
+
+def test_upsert_in_batches_equals_one_merge(spark):
+    from solarcast.plans import readings as jobs
+
+    from .conftest import data_dir
+
+    folder = data_dir("odd")
+    one = jobs.readings_upsert(spark, folder, n_batches=1)
+    three = jobs.readings_upsert(spark, folder, n_batches=3)
+    assert sorted(one.collect()) == sorted(three.collect())
