@@ -88,7 +88,7 @@ def site_models(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE
     """The tuned and refitted model per site, written as the model table."""
     run = Run(spark, "site_models", out_path)
     view = materialized_view(spark, tables_dir, run)
-    models = train(view, as_of, SITE_KEYS).models
+    models = train(view, as_of, SITE_KEYS, run=run).models
     return run.save(models, "models")
 
 
@@ -107,29 +107,19 @@ def train_and_validate(spark: SparkSession, tables_dir: str, as_of: str = SNAPSH
                        out_path: str | None = None) -> DataFrame:
     """Split, tune, refit and score per site; writes the model and CV-score tables.
 
-    The feature table and the labelled history are written to the run folder
-    first, so the search, the refit and the holdout scoring all start from
-    stored rows.
+    The feature table, the labelled history and the fits are written to the
+    run folder first, so the search, the refit and the holdout scoring all
+    start from stored rows.
     """
     run = Run(spark, "train_and_validate", out_path)
     view = materialized_view(spark, tables_dir, run)
-    split = run.save(tsr.split_rows(view, as_of, SITE_KEYS), "split")
-    training = _train_from_split(split)
+    training = train(view, as_of, SITE_KEYS, run=run)
     models = run.save(training.models, "models")
     run.save(training.scores, "cv_scores")
-    training = Training(training.keys, split, training.fits, training.scores, training.best, models)
+    training = Training(training.keys, training.split, training.fits, training.scores, training.best, models)
     return run.save(holdout_metrics(training), "metrics")
 
 
-def _train_from_split(split: DataFrame, keys=SITE_KEYS) -> Training:
-    keys = list(keys)
-    fits = tuning.fold_fits(split, keys).checkpoint()
-    scores = tuning.cv_scores(split, fits, keys)
-    best = tuning.best_alpha(scores, keys)
-    models = tuning.tuned_models(fits, best, keys)
-    return Training(keys, split, fits, scores, best, models)
-
-
 def _test_rows_with_features(spark, tables_dir, as_of):
     view = feature_view(spark, tables_dir)
     training = train(view, as_of, SITE_KEYS)

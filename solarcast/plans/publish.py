@@ -46,7 +46,7 @@ def publish_forecast(spark: SparkSession, view: DataFrame, sites: DataFrame, as_
     day = forecast_day(as_of)
     readiness = run.save(tsr.forecast_day_check(view, sites, as_of), "readiness")
     require_ready(readiness)
-    models = run.save(train(view, as_of, SITE_KEYS).models, "models")
+    models = run.save(train(view, as_of, SITE_KEYS, run=run).models, "models")
     forecast = run.save(forecast_rows(view, models, day, SITE_KEYS), "forecast")
     store = store_path or run.table_path("reports")
     write_reports(report_rows(report_from_forecast(forecast, view), KIND_PREDICTION, day), store)

@@ -65,7 +65,7 @@ def dated_report_sink(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHO
     run = Run(spark, "dated_report_sink", out_path)
     view = materialized_view(spark, tables_dir, run)
     day = forecast_day(as_of)
-    models = run.save(train(view, as_of, SITE_KEYS).models, "models")
+    models = run.save(train(view, as_of, SITE_KEYS, run=run).models, "models")
     forecast = run.save(forecast_rows(view, models, day, SITE_KEYS), "forecast")
     prediction = rs.report_rows(report_from_forecast(forecast, view), KIND_PREDICTION, day)
     store = run.table_path("reports")
@@ -151,7 +151,7 @@ def forecast_vs_actual_store(spark: SparkSession, tables_dir: str, first_target:
     run = Run(spark, "forecast_vs_actual_store", out_path)
     view = materialized_view(spark, tables_dir, run)
     store = run.table_path("reports")
-    forecasts = run.save(rolling_forecasts(view, first_target, last_target), "forecasts")
+    forecasts = run.save(rolling_forecasts(view, first_target, last_target, run), "forecasts")
     reports = report_from_forecast(forecasts, view).withColumn("target_day", day_of("ts"))
     rs.write_reports(rs.report_rows(reports, KIND_PREDICTION, date_col="target_day"), store)
     rs.write_reports(

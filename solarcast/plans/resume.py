@@ -83,7 +83,7 @@ def run_fleet_forecast(spark: SparkSession, tables_dir: str, run: Run, as_of=SNA
     if ("models", -1) not in done:
         readiness = run.save(tsr.forecast_day_check(view, table(spark, tables_dir, "sites"), as_of), "readiness")
         require_ready(readiness)
-        run.save(train(view, as_of, SITE_KEYS).models, "models")
+        run.save(train(view, as_of, SITE_KEYS, run=run).models, "models")
         record(spark, run, "models")
     models = run.load("models")
     processed = 0

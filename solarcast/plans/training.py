@@ -14,6 +14,7 @@ from solarcast.operators import tuning
 from solarcast.operators.lasso import predict
 from solarcast.operators.metrics import regression_metrics
 from solarcast.operators.timeseries import SPLIT_TEST, SPLIT_VALIDATION, split_rows
+from solarcast.plans.run import Run
 
 SPLIT_LABELS = {SPLIT_VALIDATION: "Validation", SPLIT_TEST: "Test"}
 
@@ -31,18 +32,22 @@ class Training:
 
 
 def train(view: DataFrame, as_of, keys: Sequence[str] = SITE_KEYS, alphas: Sequence[float] = ALPHAS,
-          features: Sequence[str] = FEATURES, target: str = TARGET) -> Training:
+          features: Sequence[str] = FEATURES, target: str = TARGET, run: Run | None = None) -> Training:
     """Train one model per series on history before ``as_of``.
 
     Series with fewer than six training rows cannot be cross-validated and
-    get no model. Runs the moment aggregation and the solver at once (see
-    ``fits``); the rest stays lazy.
+    get no model. Runs the moment aggregation and the solver at once and
+    writes the fits (and, when ``run`` is given, the labelled history) to the
+    run folder; the rest stays lazy.
     """
     keys = list(keys)
     split = split_rows(view, as_of, keys, features=features, target=target)
-    # The fits (a few rows per series) feed both the search and the refit; a
-    # checkpoint in the shared folder runs the solver once for both.
-    fits = tuning.fold_fits(split, keys, alphas, features, target).checkpoint()
+    if run is not None:
+        split = run.save(split, "split")
+    # The fits (a few rows per series) feed both the search and the refit;
+    # writing them to the shared folder runs the solver once for both.
+    run = run or Run(view.sparkSession, "training")
+    fits = run.save(tuning.fold_fits(split, keys, alphas, features, target), "fits")
     scores = tuning.cv_scores(split, fits, keys, alphas, features, target)
     best = tuning.best_alpha(scores, keys)
     models = tuning.tuned_models(fits, best, keys, features)
