@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.functions.solar import slot_energy_kwh, sum_or_zero
 from solarcast.functions.text import area_or_unknown
 from solarcast.functions.time import day_of, hour_start, midnight
+from solarcast.operators.quantiles import exact_median
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10000
 
@@ -161,23 +162,16 @@ def price_coverage(prices: DataFrame, first_day, last_day, slots_per_day: int =
 def inverter_underperformance(current: DataFrame, as_of, threshold: float = 0.8) -> DataFrame:
     """Inverter-days whose energy is below ``threshold`` times the site's median that day.
 
-    The median is exact: inverter-days are ranked within (site, day) by a
-    sort-based window that spills, never collected into a list, and the one
-    or two middle values are averaged.
+    The median over a site's inverters is exact and never gathers a site's
+    inverters into one task (see ``quantiles.exact_median``), so a park with
+    a large share of all inverters is handled like any other site.
     """
     rows = current.filter(F.col("ts") < midnight(as_of))
     inv = rows.groupBy("site_id", "inverter_id", day_of("ts").alias("day")).agg(
         sum_or_zero(slot_energy_kwh("pv_power_w_avg")).alias("energy_kwh")
     )
-    group = Window.partitionBy("site_id", "day")
-    ranked = inv.withColumn("_n", F.count("*").over(group)).withColumn(
-        "_r", F.row_number().over(group.orderBy("energy_kwh", "inverter_id"))
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.filter((F.col("_r") == lo) | (F.col("_r") == hi))
-    medians = middle.groupBy("site_id", "day").agg(F.avg("energy_kwh").alias("site_median_kwh"))
-    out = ranked.filter(F.col("_n") >= 2).join(medians, ["site_id", "day"])
+    medians = exact_median(inv, ["site_id", "day"], "energy_kwh", out="site_median_kwh")
+    out = inv.join(medians.filter(F.col("n") >= 2), ["site_id", "day"])
     ratio = F.when(F.col("site_median_kwh") != 0, F.col("energy_kwh") / F.col("site_median_kwh"))
     return out.select(
         "inverter_id", "day", "site_id", "energy_kwh", "site_median_kwh",

@@ -221,3 +221,20 @@ def test_upsert_in_batches_equals_one_merge(spark):
     one = jobs.readings_upsert(spark, folder, n_batches=1)
     three = jobs.readings_upsert(spark, folder, n_batches=3)
     assert sorted(one.collect()) == sorted(three.collect())
+
+
+def test_exact_median_matches_numpy_on_skewed_groups(spark):
+    import numpy as np
+
+    from solarcast.operators.quantiles import exact_median
+
+    rng = np.random.default_rng(3)
+    # One group holds most rows; others are tiny, with ties and NULLs.
+    values = [("big", float(v)) for v in rng.integers(0, 500, size=20001)]
+    values += [("two", 1.0), ("two", 4.0), ("one", 7.0), ("ties", 2.0), ("ties", 2.0), ("ties", 2.0),
+               ("ties", 5.0), ("nulls", None), ("nulls", 3.0)]
+    df = spark.createDataFrame(values, "g string, v double").repartition(7)
+    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v", accuracy=1000).collect()}
+    for g in {g for g, _ in values}:
+        vals = [v for gg, v in values if gg == g and v is not None]
+        assert got[g] == (len(vals), float(np.median(vals))), g
