@@ -68,6 +68,13 @@ class ReadingsSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run = self.run
+        batch = batch.persist()  # read by the quarantine, late-row and merge writes
+        try:
+            self._apply(spark, run, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, spark, run: Run, batch: DataFrame, batch_id: int) -> None:
         split = rd.ingest(batch)
         split.quarantine.write.mode("overwrite").parquet(run.table_path(f"quarantine/batch={batch_id}"))
         accepted = split.accepted
