@@ -109,3 +109,24 @@ def seconds_between(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later``, rounded down."""
     micros = F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
     return F.floor(micros / F.lit(1_000_000.0)).cast("long")
+
+
+def on_day_rows(df, ts: str, day):
+    """Rows of ``df`` whose ``ts`` falls on ``day``.
+
+    When ``df`` also carries a ``day`` partition column (as written feature
+    tables do) the same condition is stated on it, so the scan reads only
+    that day's files.
+    """
+    cond = in_day(ts, day)
+    if "day" in df.columns:
+        cond = cond & (F.col("day") == day_lit(day))
+    return df.filter(cond)
+
+
+def before_day_rows(df, ts: str, day):
+    """Rows of ``df`` with ``ts`` before 00:00 of ``day``, pruning ``day`` partitions too."""
+    cond = F.col(ts) < midnight(day)
+    if "day" in df.columns:
+        cond = cond & (F.col("day") < day_lit(day))
+    return df.filter(cond)

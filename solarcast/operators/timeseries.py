@@ -24,7 +24,7 @@ from solarcast.constants import (
     VALIDATION_FRACTION,
 )
 from solarcast.operators.features import complete_features
-from solarcast.functions.time import day_of, in_day, midnight, shift_day
+from solarcast.functions.time import before_day_rows, day_of, in_day, midnight, shift_day
 
 SPLIT_TRAIN, SPLIT_VALIDATION, SPLIT_TEST = "train", "validation", "test"
 
@@ -61,7 +61,7 @@ def number_rows(
 
 def history_rows(view: DataFrame, as_of) -> DataFrame:
     """Rows before 00:00 of the run date; today's target is still incomplete."""
-    return view.filter(F.col("ts") < midnight(as_of))
+    return before_day_rows(view, "ts", as_of)
 
 
 def split_label(pos="pos", n="n"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from solarcast.constants import FEATURES, SITE_KEYS, TARGET
 from solarcast.functions.solar import slot_energy_kwh
-from solarcast.functions.time import hour_start, in_day, to_date_value
+from solarcast.functions.time import hour_start, on_day_rows, to_date_value
 from solarcast.plans.training import holdout_metrics, score, train
 
 
@@ -32,7 +32,7 @@ def forecast_rows(view: DataFrame, models: DataFrame, day, keys: Sequence[str] =
     series, so its size is fixed by the grid.
     """
     keys = list(keys)
-    rows = view.filter(in_day("ts", day))
+    rows = on_day_rows(view, "ts", day)
     scored = score(rows, models, keys, features, out="_pred")
     energy = slot_energy_kwh("_pred")
     series_day = Window.partitionBy(*keys)

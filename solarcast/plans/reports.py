@@ -15,7 +15,7 @@ from solarcast.constants import (
     TARGET,
 )
 from solarcast.functions.solar import slot_energy_kwh
-from solarcast.functions.time import clock_window, day_of, in_day, midnight, to_date_value
+from solarcast.functions.time import clock_window, day_of, midnight, on_day_rows, to_date_value
 from solarcast.plans.backtest import rolling_forecasts
 from solarcast.plans.features import materialized_view
 from solarcast.plans.forecast import forecast_day, forecast_rows, report_from_forecast
@@ -29,7 +29,7 @@ from solarcast.sources.csv_export import csv_lines, write_csv
 
 def outcome_rows(view: DataFrame, day) -> DataFrame:
     """The measured report of ``day``: its rows with clock time in [00:00, 23:59)."""
-    rows = view.filter(in_day("ts", day) & clock_window("ts"))
+    rows = on_day_rows(view, "ts", day).filter(clock_window("ts"))
     return rows.select("site_id", "ts", *REPORT_COLUMNS)
 
 

@@ -79,7 +79,7 @@ def run_fleet_forecast(spark: SparkSession, tables_dir: str, run: Run, as_of=SNA
     if ("features", -1) not in done:
         materialized_view(spark, tables_dir, run)
         record(spark, run, "features")
-    view = run.load("features").drop("day")
+    view = run.load("features")
     if ("models", -1) not in done:
         readiness = run.save(tsr.forecast_day_check(view, table(spark, tables_dir, "sites"), as_of), "readiness")
         require_ready(readiness)
