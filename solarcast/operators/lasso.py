@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from solarcast.constants import ALPHAS, FEATURES, N_FOLDS, TARGET
+from solarcast.session import ship_package
 
 REFIT_FOLD = N_FOLDS  # fold index of the fit on all training rows
 
@@ -381,6 +382,7 @@ def fit_from_moments(
     n_parts = int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = packed.repartition(n_parts, *keys) if keys else packed
     key_fields = [moments.schema[c] for c in keys]
+    ship_package(moments.sparkSession)  # the solver runs in Python workers
     return packed.mapInPandas(_solver(keys, p, alphas, with_folds), fit_schema(key_fields))
 
 
