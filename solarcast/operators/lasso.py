@@ -5,17 +5,19 @@ count, the means and the covariances of the features and target (the
 covariance-update form of coordinate descent; Friedman, Hastie and Tibshirani,
 J. Stat. Software 33(1), 2010). So every fit is two steps:
 
-1. Spark aggregates moments per (series, block): count, means and population
-   covariances. This is the only work that grows with the data; it is a hash
-   aggregate with map-side partial aggregation.
+1. Spark aggregates moments per (series, block): the count, the sums of the
+   variables and of their pairwise products. This is the only work that grows
+   with the data; it is one code-generated hash aggregate with map-side
+   partial aggregation.
 2. A vectorised NumPy solver, run by ``mapInPandas`` over the small moment
    rows, merges blocks into the training window of each fold, standardises,
    and solves every (series, fold, alpha) problem of an Arrow batch together.
 
 Blocks are the expanding-window pieces of a training set: fold f trains on
-blocks 0..f. A fit on all training rows merges all blocks. Merging uses the
-exact pairwise update of co-moments, so no row is read twice and no series is
-gathered into one task.
+blocks 0..f. A fit on all training rows merges all blocks. Each block's sums
+become a mean and co-moments about that mean; blocks are merged with the
+pairwise update of co-moments (Chan, Golub and LeVeque), so no row is read
+twice and no series is gathered into one task.
 
 Objective, per series and alpha, with z the standardised features:
 ``(1 / 2m) * sum (y - b - z.w)^2 + alpha * sum |w_j|``. The intercept b is the
@@ -53,27 +55,28 @@ def block_moments(
     features: Sequence[str] = FEATURES,
     target: str = TARGET,
 ) -> DataFrame:
-    """Moments per (keys, block): ``n``, ``mean`` (features then target) and ``cov``.
-
-    ``cov`` holds the population covariances of the upper triangle, row by
-    row. With ``block=None`` every row is in block 0.
+    """Moments per (keys, block): ``n``, ``sums`` and ``products``.
+
+    ``sums`` holds the sum of each variable (features then target) and
+    ``products`` the sums of pairwise products over the upper triangle, row
+    by row. Plain sums keep the aggregation buffer small (one field each), so
+    the aggregate stays inside whole-stage code generation; the solver turns
+    them into means and co-moments. With ``block=None`` every row is in
+    block 0.
     """
     cols = [*features, target]
-    dbl = {c: F.col(c).cast("double") for c in cols}
+    dbl = [F.col(c).cast("double") for c in cols]
     group = [*keys, (F.col(block) if block else F.lit(0)).cast("int").alias("block")]
     aggs = [F.count("*").alias("n")]
-    aggs += [F.avg(dbl[c]).alias(f"_m{i}") for i, c in enumerate(cols)]
-    aggs += [
-        F.covar_pop(dbl[cols[i]], dbl[cols[j]]).alias(f"_c{i}_{j}")
-        for i, j in _pairs(len(cols))
-    ]
+    aggs += [F.sum(x).alias(f"_s{i}") for i, x in enumerate(dbl)]
+    aggs += [F.sum(dbl[i] * dbl[j]).alias(f"_p{i}_{j}") for i, j in _pairs(len(cols))]
     agg = rows.groupBy(*group).agg(*aggs)
     return agg.select(
         *keys,
         "block",
         "n",
-        F.array(*[F.col(f"_m{i}") for i in range(len(cols))]).alias("mean"),
-        F.array(*[F.col(f"_c{i}_{j}") for i, j in _pairs(len(cols))]).alias("cov"),
+        F.array(*[F.col(f"_s{i}") for i in range(len(cols))]).alias("sums"),
+        F.array(*[F.col(f"_p{i}_{j}") for i, j in _pairs(len(cols))]).alias("products"),
     )
 
 
@@ -322,9 +325,14 @@ def _solver(keys: Sequence[str], p: int, alphas: Sequence[float], with_folds: bo
             for r in range(len(pdf)):
                 blocks = sorted(pdf["blocks"].iat[r], key=lambda b: b["block"])
                 bn = np.array([b["n"] for b in blocks], dtype=np.int64)
-                bmu = np.array([np.asarray(b["mean"], dtype=float) for b in blocks])
+                bsum = np.array([np.asarray(b["sums"], dtype=float) for b in blocks])
+                bmu = bsum / bn[:, None]
+                # Co-moments of each block about its own mean.
                 bC = np.array(
-                    [_unpack_cov(np.asarray(b["cov"], dtype=float), k) * nb for b, nb in zip(blocks, bn)]
+                    [
+                        _unpack_cov(np.asarray(b["products"], dtype=float), k) - nb * np.outer(mu, mu)
+                        for b, nb, mu in zip(blocks, bn, bmu)
+                    ]
                 )
                 ids = [b["block"] for b in blocks]
                 folds = []
@@ -374,7 +382,7 @@ def fit_from_moments(
     """
     keys = list(keys)
     packed = moments.groupBy(*keys).agg(
-        F.collect_list(F.struct("block", "n", "mean", "cov")).alias("blocks")
+        F.collect_list(F.struct("block", "n", "sums", "products")).alias("blocks")
     )
     # The moment rows are tiny but the solve is CPU work: spread the series
     # over the configured number of shuffle partitions so that adaptive
