@@ -5,14 +5,14 @@ an ``(inverter_id, ts)`` slot is its row with the latest ``recorded_at``; among
 rows written at the same moment the larger power wins, NULL counting lowest.
 That choice is a maximum over an ordering, so it is commutative, associative
 and idempotent: merging the log in any batches, in any order, or twice, gives
-the same table. Every merge below is that one aggregate.
+the same table. Every merge below is that one selection.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.functions.solar import slot_energy_kwh, sum_or_zero
@@ -61,33 +61,29 @@ def ingest_counts(log: DataFrame) -> DataFrame:
     return log.groupBy(outcome.alias("outcome")).agg(F.count("*").alias("n_rows"))
 
 
-def _latest_key():
-    # Struct order is field by field with NULL lowest, which is the merge rule:
-    # latest recorded_at, then larger power, then a fixed order on the rest so
-    # that the choice never depends on arrival order.
-    return F.struct(
-        F.col("recorded_at"),
-        F.col("pv_power_w_avg"),
-        F.col("is_daylight"),
-        F.col("site_id"),
-    )
+def _latest_first():
+    # Newest write first: latest recorded_at, then larger power with NULL
+    # lowest, then a fixed order on the rest, so that the choice never depends
+    # on arrival order. Rows equal in all of these are identical copies.
+    return [
+        F.col("recorded_at").desc_nulls_last(),
+        F.col("pv_power_w_avg").desc_nulls_last(),
+        F.col("is_daylight").desc_nulls_last(),
+        F.col("site_id").desc_nulls_last(),
+    ]
 
 
 def latest_writes(rows: DataFrame, key=SLOT_KEY) -> DataFrame:
     """One row per slot: the latest write under the merge rule.
 
-    A single hash aggregate with map-side partial aggregation; the shuffle is
-    on the slot key, so a site with many inverters is spread over tasks.
+    The first row of each slot in newest-first order. Spark plans this as a
+    per-slot top-1 applied on the map side before the shuffle (a partial
+    limit, like partial aggregation) and again after it; the shuffle is on
+    the slot key, so a site with many inverters is spread over tasks.
     """
-    picked = rows.groupBy(*key).agg(F.max(_latest_key()).alias("_w"))
-    return picked.select(
-        F.col("_w.site_id").alias("site_id"),
-        F.col("inverter_id"),
-        F.col("ts"),
-        F.col("_w.pv_power_w_avg").alias("pv_power_w_avg"),
-        F.col("_w.is_daylight").alias("is_daylight"),
-        F.col("_w.recorded_at").alias("recorded_at"),
-    )
+    newest = Window.partitionBy(*key).orderBy(*_latest_first())
+    ranked = rows.select(*READING_COLUMNS).withColumn("_rank", F.row_number().over(newest))
+    return ranked.filter(F.col("_rank") == 1).select(*READING_COLUMNS)
 
 
 def merge_readings(current: DataFrame | None, batch: DataFrame) -> DataFrame:

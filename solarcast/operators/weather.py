@@ -3,12 +3,12 @@
 Each forecast hour may be issued more than once (a day-ahead issue and a
 morning reissue). The weather a run uses for an hour is its latest issue; ties
 on the issue time go to the larger cloud cover, NULL lowest. As with readings,
-that is a maximum over an ordering, computed by one hash aggregate.
+that is a maximum over an ordering: a top-1 per site and hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.functions.text import symbol_key
@@ -40,30 +40,31 @@ def with_condition_code(rows: DataFrame, codes: DataFrame, out: str = "weather_c
     return keyed.join(lookup, "_sym", "left").drop("_sym")
 
 
-def _latest_issue_key():
-    return F.struct(
-        F.col("issued_at"),
-        F.col("weather_cloud_pct"),
-        *[F.col(c) for c in MEASURES[1:]],
-        F.col("weather_symbol"),
-    )
+def _latest_issue_first():
+    # Latest issue first; ties to the larger cloud cover (NULL lowest), then a
+    # fixed order on the remaining fields so the choice is deterministic.
+    return [
+        F.col("issued_at").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in MEASURES],
+        F.col("weather_symbol").desc_nulls_last(),
+    ]
 
 
 def latest_issue(weather: DataFrame, codes: DataFrame) -> DataFrame:
     """One weather row per (site_id, hour): the latest issue, code decoded.
 
-    Rows whose hour text does not parse are dropped.
+    Rows whose hour text does not parse are dropped. The selection is a
+    per-(site, hour) top-1, limited on the map side before the shuffle.
     """
     parsed = with_parsed_hour(weather).filter(F.col("parsed_hour").isNotNull())
-    picked = parsed.groupBy("site_id", F.col("parsed_hour").alias("hour_ts")).agg(
-        F.max(_latest_issue_key()).alias("_w")
-    )
+    newest = Window.partitionBy("site_id", "parsed_hour").orderBy(*_latest_issue_first())
+    picked = parsed.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") == 1)
     flat = picked.select(
         "site_id",
-        "hour_ts",
-        F.col("_w.issued_at").alias("issued_at"),
-        *[F.col(f"_w.{c}").alias(c) for c in MEASURES],
-        F.col("_w.weather_symbol").alias("weather_symbol"),
+        F.col("parsed_hour").alias("hour_ts"),
+        "issued_at",
+        *MEASURES,
+        "weather_symbol",
     )
     return with_condition_code(flat, codes)
 
