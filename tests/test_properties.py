@@ -35,13 +35,17 @@ def test_forecast_hours_add_up_to_the_day(spark):
 def test_holdout_targets_do_not_change_the_model(spark):
     view = feature_view(spark, data_dir("sf0.01"))
     split = tsr.split_rows(view, "2025-06-29", SITE_KEYS).select("site_id", "ts", "split")
-    noisy = view.join(split, ["site_id", "ts"], "left").withColumn(
-        "pv_power_w_avg",
-        F.when(F.col("split").isin("validation", "test"), F.col("pv_power_w_avg") * 3 + 17)
-        .otherwise(F.col("pv_power_w_avg")),
-    ).drop("split")
-    a = {r.site_id: r for r in train(view, "2025-06-29").models.collect()}
-    b = {r.site_id: r for r in train(noisy, "2025-06-29").models.collect()}
+
+    def holdout_scaled(scale, shift):
+        # Both frames pass through the same join, so the moments are summed in the same order.
+        return view.join(split, ["site_id", "ts"], "left").withColumn(
+            "pv_power_w_avg",
+            F.when(F.col("split").isin("validation", "test"), F.col("pv_power_w_avg") * scale + shift)
+            .otherwise(F.col("pv_power_w_avg")),
+        ).drop("split")
+
+    a = {r.site_id: r for r in train(holdout_scaled(1, 0), "2025-06-29").models.collect()}
+    b = {r.site_id: r for r in train(holdout_scaled(3, 17), "2025-06-29").models.collect()}
     assert a.keys() == b.keys() and a
     for k in a:
         assert a[k].alpha == b[k].alpha and a[k].coef == pytest.approx(b[k].coef, rel=1e-12, abs=1e-12)
