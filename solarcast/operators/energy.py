@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.functions.solar import slot_energy_kwh, sum_or_zero
 from solarcast.functions.text import area_or_unknown
 from solarcast.functions.time import day_of, hour_start, midnight
+from solarcast.operators.features import sun_positions
 from solarcast.operators.quantiles import exact_median
 
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10000
@@ -71,16 +72,21 @@ def peak_quarter(power: DataFrame, as_of) -> DataFrame:
     )
 
 
+def site_days(sites: DataFrame, first_day, as_of) -> DataFrame:
+    """(site_id, day) from commissioning (or ``first_day``) to the day before ``as_of``."""
+    start = F.greatest(F.col("commissioned_on"), F.lit(str(first_day)[:10]).cast("date"))
+    end = F.date_sub(F.lit(str(as_of)[:10]).cast("date"), 1)
+    span = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
+    return sites.select("site_id", F.explode(span).alias("day"))
+
+
 def reading_gaps(power: DataFrame, sites: DataFrame, first_day, as_of, slots_per_day: int = 96) -> DataFrame:
     """Per site and day from commissioning (or ``first_day``) to the day before ``as_of``.
 
     Days are generated per site from the register, so a day with nothing
     present still gets a row.
     """
-    start = F.greatest(F.col("commissioned_on"), F.lit(str(first_day)[:10]).cast("date"))
-    end = F.date_sub(F.lit(str(as_of)[:10]).cast("date"), 1)
-    span = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
-    days = sites.select("site_id", F.explode(span).alias("day"))
+    days = site_days(sites, first_day, as_of)
     present = (
         power.filter(F.col("pv_power_w_avg").isNotNull())
         .groupBy("site_id", day_of("ts").alias("day"))
@@ -221,3 +227,61 @@ def reporting_sites(accepted: DataFrame) -> DataFrame:
     )
     pairs = measured.select(day_of("ts").alias("day"), "site_id").distinct()
     return pairs.groupBy("day").agg(F.count("*").alias("n_sites"))
+
+
+def daylight_quarters(sun: DataFrame, first_day, as_of) -> DataFrame:
+    """(site_id, day, q, ts) for every quarter whose hour has the sun above the horizon.
+
+    ``q`` is the quarter's number within its day (0-95). An hour without a sun
+    row is not known to be daylight, so its quarters are left out.
+    """
+    hours = sun_positions(sun).filter(
+        (F.col("sun_elevation_deg") > 0)
+        & (F.col("hour_ts") >= midnight(first_day))
+        & (F.col("hour_ts") < midnight(as_of))
+    )
+    quarter = F.explode(F.sequence(F.lit(0), F.lit(3))).alias("k")
+    rows = hours.select("site_id", "hour_ts", quarter)
+    ts = F.col("hour_ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("k") * 15)
+    return rows.select(
+        "site_id",
+        day_of("hour_ts").alias("day"),
+        (F.hour("hour_ts") * 4 + F.col("k")).alias("q"),
+        ts.alias("ts"),
+    )
+
+
+def inverter_gap_alerts(current: DataFrame, sun: DataFrame, sites: DataFrame, first_day, as_of,
+                        min_quarters: int = 8) -> DataFrame:
+    """Runs of at least ``min_quarters`` consecutive daylight quarters in which an
+    inverter has no measured reading, on the days before ``as_of``.
+
+    A quarter counts as measured when the slot's current value is not NULL and
+    was written after the slot ended (a value written ahead is a placeholder).
+    Inverters are those seen in the readings, over their site's days since
+    commissioning. Runs stay within one calendar day, so every window
+    partition holds at most 96 rows however long the history or large the site.
+    """
+    measured = current.filter(
+        F.col("pv_power_w_avg").isNotNull()
+        & (F.col("recorded_at") >= F.col("ts") + F.expr("INTERVAL 15 MINUTES"))
+        & (F.col("ts") >= midnight(first_day))
+        & (F.col("ts") < midnight(as_of))
+    ).select("inverter_id", "ts")
+    inverters = current.select("site_id", "inverter_id").distinct()
+    grid = (
+        inverters.join(site_days(sites, first_day, as_of), "site_id")
+        .join(daylight_quarters(sun, first_day, as_of), ["site_id", "day"])
+    )
+    missing = grid.join(measured, ["inverter_id", "ts"], "left_anti")
+    run = F.col("q") - F.row_number().over(Window.partitionBy("inverter_id", "day").orderBy("q"))
+    runs = missing.withColumn("_run", run).groupBy("site_id", "inverter_id", "day", "_run").agg(
+        F.min("ts").alias("gap_start"),
+        F.max("ts").alias("_last"),
+        F.count("*").alias("n_quarters"),
+    )
+    return runs.filter(F.col("n_quarters") >= min_quarters).select(
+        "site_id", "inverter_id", "day", "gap_start",
+        (F.col("_last") + F.expr("INTERVAL 15 MINUTES")).alias("gap_end"),
+        "n_quarters",
+    )

@@ -40,6 +40,19 @@ def reading_gaps(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DAT
     return en.reading_gaps(site_power(spark, tables_dir), table(spark, tables_dir, "sites"), first_day, as_of)
 
 
+def inverter_gap_alerts(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE,
+                        first_day: str = SPAN_START, min_hours: int = 2) -> DataFrame:
+    """Inverters that went at least ``min_hours`` of daylight without a measured reading.
+
+    The per-inverter view of reading_gaps: a site can report every quarter
+    while one of its inverters is silent, which only shows at inverter level.
+    """
+    return en.inverter_gap_alerts(
+        current_readings(spark, tables_dir), table(spark, tables_dir, "sun_hourly"),
+        table(spark, tables_dir, "sites"), first_day, as_of, min_quarters=4 * min_hours,
+    )
+
+
 def actual_value_sek(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE) -> DataFrame:
     """Per site and past day: measured energy valued at the quarter-hour spot price."""
     return en.actual_value(feature_view(spark, tables_dir), as_of)

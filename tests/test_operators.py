@@ -238,3 +238,79 @@ def test_exact_median_matches_numpy_on_skewed_groups(spark):
     for g in {g for g, _ in values}:
         vals = [v for gg, v in values if gg == g and v is not None]
         assert got[g] == (len(vals), float(np.median(vals))), g
+
+
+def _gap_runs_by_scanning(readings, sun, sites, first_day, as_of, min_quarters):
+    """Every inverter, site day and quarter checked one by one."""
+    first, last = dt.date.fromisoformat(first_day), dt.date.fromisoformat(as_of) - dt.timedelta(days=1)
+    light = {}
+    for site, hour, elev in sun:
+        key = (site, hour)
+        light[key] = max(light.get(key, elev), elev)
+    measured = {(inv, t) for _, inv, t, p, rec in readings
+                if p is not None and rec >= t + dt.timedelta(minutes=15)}
+    commissioned = dict(sites)
+    out = []
+    for site, inv in sorted({(s, i) for s, i, *_ in readings}):
+        start = max(commissioned[site] or first, first)
+        day = start
+        while day <= last:
+            run = []
+            for q in range(97):
+                t = dt.datetime.combine(day, dt.time()) + dt.timedelta(minutes=15 * q)
+                hour = t.replace(minute=0)
+                silent = q < 96 and light.get((site, hour), 0) > 0 and (inv, t) not in measured
+                if silent:
+                    run.append(t)
+                    continue
+                if len(run) >= min_quarters:
+                    out.append((site, inv, day, run[0], run[-1] + dt.timedelta(minutes=15), len(run)))
+                run = []
+            day += dt.timedelta(days=1)
+    return sorted(out)
+
+
+@pytest.mark.parametrize("min_quarters", [1, 3])
+def test_inverter_gap_runs_match_a_quarter_by_quarter_scan(spark, min_quarters):
+    import random
+
+    from solarcast.operators.energy import inverter_gap_alerts
+
+    rnd = random.Random(7)
+    # Made-up fleet: three sites, one commissioned inside the span, one with no date.
+    sites = [(1, dt.date(2025, 6, 1)), (2, dt.date(2025, 6, 3)), (3, None)]
+    inverters = {1: [11, 12], 2: [21], 3: [31, 32]}
+    days = [dt.date(2025, 6, d) for d in (1, 2, 3, 4)]
+    sun = []
+    for site in inverters:
+        for day in days:
+            for h in range(24):
+                if rnd.random() < 0.05:
+                    continue  # hour missing from the sun table
+                elev = 10.0 if 4 <= h <= 20 or site == 3 else -5.0
+                hour = dt.datetime.combine(day, dt.time(h))
+                sun.append((site, hour, elev))
+                if rnd.random() < 0.05:
+                    sun.append((site, hour, elev))  # exact copy
+    readings = []
+    for site, invs in inverters.items():
+        for inv in invs:
+            for day in days:
+                for q in range(96):
+                    t = dt.datetime.combine(day, dt.time()) + dt.timedelta(minutes=15 * q)
+                    r = rnd.random()
+                    if r < 0.15:
+                        continue  # never written
+                    power = None if r < 0.2 else round(rnd.uniform(-3, 4000), 1)
+                    late = r < 0.3
+                    recorded = t - dt.timedelta(hours=10) if late else t + dt.timedelta(minutes=20)
+                    readings.append((site, inv, t, power, recorded))
+    current = spark.createDataFrame(
+        readings, "site_id long, inverter_id long, ts timestamp_ntz, pv_power_w_avg double, recorded_at timestamp_ntz")
+    sun_df = spark.createDataFrame(sun, "site_id long, hour_ts timestamp_ntz, sun_elevation_deg double").withColumn(
+        "sun_azimuth_deg", F.lit(180.0))
+    sites_df = spark.createDataFrame(sites, "site_id long, commissioned_on date")
+    got = inverter_gap_alerts(current, sun_df, sites_df, "2025-06-01", "2025-06-04", min_quarters)
+    rows = sorted(tuple(r) for r in got.collect())
+    expected = _gap_runs_by_scanning(readings, sun, sites, "2025-06-01", "2025-06-04", min_quarters)
+    assert rows == expected and expected
