@@ -120,6 +120,27 @@ def forecast_value_sek(spark: SparkSession, tables_dir: str, as_of: str = SNAPSH
     )
 
 
+def price_area_forecast_value(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE) -> DataFrame:
+    """Tomorrow's forecast production and sale value per bidding area.
+
+    The per-site values are summed by the site's area ('UNKNOWN' when it has
+    none); ``value_sek_per_kwh`` is the energy-weighted price the forecast
+    would fetch, NULL when the area expects no energy.
+    """
+    per_site = forecast_value_sek(spark, tables_dir, as_of)
+    sites = table(spark, tables_dir, "sites").select("site_id", area_or_unknown("price_area").alias("price_area"))
+    rows = per_site.join(sites, "site_id", "left")
+    totals = rows.groupBy(F.coalesce("price_area", F.lit("UNKNOWN")).alias("price_area")).agg(
+        F.count("*").alias("n_sites"),
+        F.sum("energy_kwh").alias("energy_kwh"),
+        F.sum("value_sek").alias("value_sek"),
+        F.sum("n_priced").alias("n_priced"),
+    )
+    return totals.withColumn(
+        "value_sek_per_kwh", F.when(F.col("energy_kwh") > 0, F.col("value_sek") / F.col("energy_kwh"))
+    )
+
+
 def best_sell_quarters(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE,
                        top: int = 8) -> DataFrame:
     """Per site, tomorrow's ``top`` quarter-hours with the highest forecast sale value.

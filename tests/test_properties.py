@@ -49,3 +49,27 @@ def test_holdout_targets_do_not_change_the_model(spark):
     assert a.keys() == b.keys() and a
     for k in a:
         assert a[k].alpha == b[k].alpha and a[k].coef == pytest.approx(b[k].coef, rel=1e-12, abs=1e-12)
+
+
+def test_area_forecast_value_equals_quarters_summed_by_area(spark):
+    folder = data_dir("sf0.01")
+    forecast, view = publish.forecast_frame(spark, folder)
+    quarters = forecast.join(view.select("site_id", "ts", "price_sek_kwh"), ["site_id", "ts"], "left").toPandas()
+    sites = spark.read.parquet(f"{folder}/sites.parquet").toPandas()
+    area = sites.set_index("site_id")["price_area"].str.strip().str.upper().fillna("UNKNOWN")
+    quarters["area"] = quarters["site_id"].map(area)
+    priced = quarters["energy_kwh"].notna() & quarters["price_sek_kwh"].notna()
+    quarters["value"] = (quarters["energy_kwh"] * quarters["price_sek_kwh"]).where(priced, 0.0)
+    quarters["priced"] = priced
+    per_site = quarters.groupby(["area", "site_id"]).agg(
+        day=("day_energy_kwh", "max"), value=("value", "sum"), priced=("priced", "sum"))
+    expected = per_site.groupby(level="area").agg(
+        n=("day", "size"), energy=("day", "sum"), value=("value", "sum"), priced=("priced", "sum"))
+    got = {r.price_area: r for r in publish.price_area_forecast_value(spark, folder).collect()}
+    assert sorted(got) == sorted(expected.index) and got
+    for a, row in expected.iterrows():
+        g = got[a]
+        assert g.n_sites == row.n and g.n_priced == row.priced
+        assert g.energy_kwh == pytest.approx(row.energy, rel=1e-9, abs=1e-9)
+        assert g.value_sek == pytest.approx(row.value, rel=1e-9, abs=1e-9)
+        assert g.value_sek_per_kwh == (pytest.approx(row.value / row.energy, rel=1e-9) if row.energy > 0 else None)
