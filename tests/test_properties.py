@@ -73,3 +73,23 @@ def test_area_forecast_value_equals_quarters_summed_by_area(spark):
         assert g.energy_kwh == pytest.approx(row.energy, rel=1e-9, abs=1e-9)
         assert g.value_sek == pytest.approx(row.value, rel=1e-9, abs=1e-9)
         assert g.value_sek_per_kwh == (pytest.approx(row.value / row.energy, rel=1e-9) if row.energy > 0 else None)
+
+
+def test_month_accuracy_pools_the_daily_backtest(spark):
+    from solarcast.plans import backtest
+
+    folder = data_dir("sf0.01")
+    daily = backtest.rolling_backtest(spark, folder, "2025-06-26", "2025-06-28").toPandas()
+    monthly = {r.site_id: r for r in backtest.forecast_accuracy_by_site_month(
+        spark, folder, "2025-06-26", "2025-06-28").collect()}
+    assert set(monthly) == set(daily["site_id"]) and monthly
+    for site, days in daily.groupby("site_id"):
+        m = monthly[site]
+        n = days["n_rows"].sum()
+        assert m.month.isoformat() == "2025-06-01" and m.n_days == len(days) and m.n_rows == n
+        assert m.forecast_kwh == pytest.approx(days["forecast_kwh"].sum(), rel=1e-9, abs=1e-9)
+        assert m.actual_kwh == pytest.approx(days["actual_kwh"].sum(), rel=1e-9, abs=1e-9)
+        if n:
+            scored = days[days["n_rows"] > 0]
+            assert m.mae == pytest.approx((scored["mae"] * scored["n_rows"]).sum() / n, rel=1e-9)
+            assert m.mse == pytest.approx((scored["mse"] * scored["n_rows"]).sum() / n, rel=1e-9)
