@@ -14,7 +14,7 @@ from solarcast.operators import timeseries as tsr
 from solarcast.plans.features import materialized_view, require_ready
 from solarcast.plans.forecast import forecast_day, forecast_hourly_energy as _hourly
 from solarcast.plans.forecast import forecast_rows, report_from_forecast
-from solarcast.plans.inputs import feature_view, table
+from solarcast.plans.inputs import table
 from solarcast.plans.run import Run
 from solarcast.plans.training import train
 from solarcast.sources.csv_export import write_csv
@@ -75,9 +75,15 @@ def day_ahead_forecast(spark: SparkSession, tables_dir: str, as_of: str = SNAPSH
 
 
 def forecast_frame(spark: SparkSession, tables_dir: str, as_of=SNAPSHOT_DATE):
-    """Tomorrow's forecast rows and the feature table, both lazy, nothing published."""
-    view = feature_view(spark, tables_dir)
-    models = train(view, as_of, SITE_KEYS).models
+    """Tomorrow's forecast rows and the feature table, nothing published.
+
+    The feature table is written once into a run folder, so training, the
+    forecast and any pricing join read it instead of rebuilding it from the
+    reading log each time.
+    """
+    run = Run(spark, "forecast_frame")
+    view = materialized_view(spark, tables_dir, run)
+    models = train(view, as_of, SITE_KEYS, run=run).models
     return forecast_rows(view, models, forecast_day(as_of), SITE_KEYS), view
 
 
