@@ -252,15 +252,17 @@ def daylight_quarters(sun: DataFrame, first_day, as_of) -> DataFrame:
 
 
 def inverter_gap_alerts(current: DataFrame, sun: DataFrame, sites: DataFrame, first_day, as_of,
-                        min_quarters: int = 8) -> DataFrame:
+                        min_quarters: int = 8, inverters: DataFrame | None = None) -> DataFrame:
     """Runs of at least ``min_quarters`` consecutive daylight quarters in which an
     inverter has no measured reading, on the days before ``as_of``.
 
     A quarter counts as measured when the slot's current value is not NULL and
     was written after the slot ended (a value written ahead is a placeholder).
     Inverters are those seen in the readings, over their site's days since
-    commissioning. Runs stay within one calendar day, so every window
-    partition holds at most 96 rows however long the history or large the site.
+    commissioning; pass ``inverters`` (site_id, inverter_id) to take them from
+    the raw log without a second latest-write merge. Runs stay within one
+    calendar day, so every window partition holds at most 96 rows however long
+    the history or large the site.
     """
     measured = current.filter(
         F.col("pv_power_w_avg").isNotNull()
@@ -268,7 +270,8 @@ def inverter_gap_alerts(current: DataFrame, sun: DataFrame, sites: DataFrame, fi
         & (F.col("ts") >= midnight(first_day))
         & (F.col("ts") < midnight(as_of))
     ).select("inverter_id", "ts")
-    inverters = current.select("site_id", "inverter_id").distinct()
+    if inverters is None:
+        inverters = current.select("site_id", "inverter_id").distinct()
     grid = (
         inverters.join(site_days(sites, first_day, as_of), "site_id")
         .join(daylight_quarters(sun, first_day, as_of), ["site_id", "day"])

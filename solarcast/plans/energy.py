@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solarcast.constants import SNAPSHOT_DATE, SPAN_END, SPAN_START
 from solarcast.operators import energy as en
-from solarcast.plans.inputs import current_readings, feature_view, site_power, table
+from solarcast.plans.inputs import accepted_readings, current_readings, feature_view, site_power, table
 
 
 def actual_hourly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,9 +47,11 @@ def inverter_gap_alerts(spark: SparkSession, tables_dir: str, as_of: str = SNAPS
     The per-inverter view of reading_gaps: a site can report every quarter
     while one of its inverters is silent, which only shows at inverter level.
     """
+    register = accepted_readings(spark, tables_dir).select("site_id", "inverter_id").distinct()
     return en.inverter_gap_alerts(
         current_readings(spark, tables_dir), table(spark, tables_dir, "sun_hourly"),
         table(spark, tables_dir, "sites"), first_day, as_of, min_quarters=4 * min_hours,
+        inverters=register,
     )
 
 
