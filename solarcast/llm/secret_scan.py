@@ -76,7 +76,7 @@ class Words:
 
     def _features(self, data: np.ndarray) -> None:
         n, length = len(self.start), self.end - self.start
-        digits = self._count(data, _DIGIT)
+        digits = self.digits = self._count(data, _DIGIT)
         some = [self._count(data, kind) > 0 for kind in (_UPPER, _LOWER, _LINK)]
         much = (digits > 0).astype(int) + (digits * 4 >= length)
         shape = np.searchsorted(_LENGTHS, length) * 3 + much
@@ -139,8 +139,8 @@ def train(docs: DataFrame) -> ChainField | None:
             cuts = np.searchsorted(words.text, np.arange(len(words.texts) + 1))
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 secrets = np.flatnonzero(tags[a:b] == BEGIN) + a
-                # One chain around each secret, and one from the middle of every other text.
-                for at in secrets if len(secrets) else [(a + b) // 2]:
+                # One chain around each secret; elsewhere one around the word with the most digits.
+                for at in secrets if len(secrets) else [a + int(np.argmax(words.digits[a:b]))] if b > a else []:
                     start = max(a, min(at - CHAIN // 2, b - CHAIN))
                     if start + CHAIN <= b:
                         features[i] += words.features[start:start + CHAIN].ravel().tolist()
