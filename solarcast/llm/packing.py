@@ -15,6 +15,7 @@ are not returned.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -31,17 +32,19 @@ CAPACITY = 4096
 POOL = 8192
 
 
-def fill(lengths: dict[int, int], room: int) -> dict[int, int]:
+def fill(counts: dict[int, int], order: list[int], room: int) -> dict[int, int]:
     """How many pieces of each length to take so that they fill ``room`` as far as possible.
 
-    ``lengths`` counts the pieces of each length. Bit s of the table is set when
-    some choice has the sum s. The search ends early once the room is filled.
+    ``counts`` has the pieces of each length, ``order`` the lengths, ascending.
+    Bit s of a table is set when some choice has the sum s. The search ends
+    early once the room is filled.
     """
     usable = (1 << room + 1) - 1
     tables, steps = [1], []
-    for length in sorted((n for n in lengths if n <= room), reverse=True):
+    for at in range(bisect_right(order, room) - 1, -1, -1):
         # Counts in binary parts: every number of pieces up to the count can be formed.
-        left, part = min(lengths[length], room // length), 1
+        length = order[at]
+        left, part = min(counts[length], room // length), 1
         while left:
             take = min(part, left)
             tables.append((tables[-1] | tables[-1] << take * length) & usable)
@@ -54,37 +57,36 @@ def fill(lengths: dict[int, int], room: int) -> dict[int, int]:
         if not before >> total & 1:
             chosen[length] += take
             total -= take * length
-    return dict(chosen)
+    return chosen
 
 
 def pack(sizes: list[int], capacity: int = CAPACITY) -> list[list[tuple[int, int, int]]]:
     """Sequences of (piece, start, length) for pieces of the given sizes, none above ``capacity``.
 
-    Every sequence is full or a power of two long, except where even the best
-    choice left slack; then the window is cut down to powers of two as well.
+    A window that even the best choice leaves with slack is dealt out again at
+    the end, in sequences that are full or a power of two long.
     """
     by_length = defaultdict(list)
     for i, size in enumerate(sizes):
         by_length[size].append(i)
-    counts = {n: len(v) for n, v in by_length.items()}
+    counts, order = {n: len(v) for n, v in by_length.items()}, sorted(by_length)
     sequences, rest = [], []
-    while counts:
-        longest = max(counts)
-        counts[longest] -= 1
-        chosen = fill({n: c for n, c in counts.items() if c}, capacity - longest)
-        chosen[longest] = chosen.get(longest, 0) + 1
-        counts[longest] += 1
-        window = []
-        for n, take in chosen.items():
-            window += [(by_length[n].pop(), 0, n) for _ in range(take)]
-            counts[n] -= take
-            if not counts[n]:
-                del counts[n]
+
+    def take_out(length: int, pieces: int) -> list[tuple[int, int, int]]:
+        counts[length] -= pieces
+        if not counts[length]:
+            del order[bisect_left(order, length)]
+        return [(by_length[length].pop(), 0, length) for _ in range(pieces)]
+
+    while order:
+        longest = order[-1]
+        window = take_out(longest, 1)
+        for length, pieces in fill(counts, order, capacity - longest).items():
+            window += take_out(length, pieces)
         if sum(n for _, _, n in window) == capacity:
             sequences.append(window)
         else:
             rest += window
-    # Under one capacity per window remains; it is dealt out again, cut where a sequence is full.
     left = sum(n for _, _, n in rest)
     pieces = rest[::-1]
     while left:

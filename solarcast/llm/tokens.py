@@ -34,12 +34,22 @@ class Coder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.spaced = len(self.tokenizer.encode(" ", add_special_tokens=False).ids) > 0
-        self.known: dict[str, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.spaced = len(ids(" ")) > 0
+        # What stands between pieces when many are encoded at once; no piece holds it.
+        self.between = "\n" if self.spaced else " \x1e "
+        (self.mark,) = ids(self.between)
+        self.known: dict[str, bytes] = {"\n": np.array(ids("\n"), "<u4").tobytes()}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in made]
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, many in one text, and remember their ids."""
+        groups = [pieces[i:i + 2000] for i in range(0, len(pieces), 2000)]
+        made = self.tokenizer.encode_batch_fast([self.between.join(g) for g in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, made):
+            ids = np.array(encoded.ids, "<u4")
+            cuts = np.flatnonzero(ids == self.mark) * 4
+            raw = ids.tobytes()
+            self.known.update(zip(group, [raw[i:j] for i, j in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)])]))
 
     def _pieces(self, text: str) -> list[str] | None:
         """The pieces of a text that has only single spaces and line breaks between words."""
@@ -58,17 +68,18 @@ class Coder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; a NULL text is empty."""
+        if len(self.known) > CACHE_WORDS:
+            self.known = {"\n": self.known["\n"]}
         cut = [self._pieces(t or "") for t in texts]
-        new: set[str] = set()
-        for pieces in cut:
-            if pieces:
-                new.update(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > CACHE_WORDS:
-                self.known.clear()
-                new = {p for pieces in cut if pieces for p in pieces}
-            words = list(new)
-            self.known.update(zip(words, self._encode(words)))
-        get = self.known.__getitem__
-        whole = iter(self._encode([t or "" for t, pieces in zip(texts, cut) if pieces is None]))
-        return [next(whole) if pieces is None else b"".join(map(get, pieces)) for pieces in cut]
+        found = [pieces and list(map(self.known.get, pieces)) for pieces in cut]
+        new = {p for pieces, ids in zip(cut, found) if ids and None in ids for p, i in zip(pieces, ids) if i is None}
+        self._learn(list(new))
+        whole = iter(self.tokenizer.encode_batch_fast(
+            [t or "" for t, pieces in zip(texts, cut) if pieces is None], add_special_tokens=False))
+        out = []
+        for pieces, ids in zip(cut, found):
+            if pieces is None:
+                out.append(np.array(next(whole).ids, "<u4").tobytes())
+            else:
+                out.append(b"".join([self.known[p] if i is None else i for p, i in zip(pieces, ids)] if None in ids else ids))
+        return out
