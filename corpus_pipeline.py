@@ -33,7 +33,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that repeat benchmark items."""
-    return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"), Run(spark, "uncontaminated_documents"))
 
 
 def pseudonymous_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ Words are runs of digits, a-z and characters outside ASCII, after lower-casing
 A-Z. The look-up compares words with every letter lower-cased, which finds all
 true matches and is faster; the verification uses the exact words.
 
+The tables made from the benchmark are written before the documents meet them:
+Spark then knows their size, and broadcasts them where that is small enough
+instead of shuffling every word of every document.
+
 Odd input: NULL texts have no words; repeated items and rows are allowed; items
 without an item_id mark words as hit but are not listed; with an empty
 benchmark every document is clean.
@@ -22,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solarcast.plans.run import Run
+
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 13
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,28 +48,30 @@ def loose_words(text):
 
 
 def items_of(benchmark: DataFrame) -> DataFrame:
-    """Distinct item texts: ``item`` (their words), ``ids`` (the item_ids that have them)."""
-    rows = benchmark.select(F.col("item_id").cast("string").alias("id"), exact_words(F.col("text")).alias("item"))
-    return rows.filter(F.size("item") > 0).groupBy("item").agg(F.collect_set("id").alias("ids"))
+    """Distinct item texts: ``words``, ``item`` (their hash) and ``ids`` (the item_ids that have them)."""
+    rows = benchmark.select(F.col("item_id").cast("string").alias("id"), exact_words(F.col("text")).alias("words"))
+    items = rows.filter(F.size("words") > 0).groupBy("words").agg(F.collect_set("id").alias("ids"))
+    return items.withColumn("item", F.xxhash64("words"))
 
 
-def rarest_words(items: DataFrame, docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def rarest_words(items: DataFrame, docs: DataFrame, run: Run, window: int = WINDOW) -> DataFrame:
     """The look-up table: each window's rarest word, with its item and place there.
 
     ``next`` or ``previous`` is the word beside it in the window, which must
     match too. ``lead`` and ``trail`` are the fewest words that any of its
     windows has before and after it. Words to look up are 64-bit hashes.
     """
-    placed = items.select("item", F.posexplode(F.transform("item", lambda w: F.xxhash64(F.lower(w)))).alias("at", "word"))
+    placed = items.select("item", F.posexplode(F.transform("words", lambda w: F.xxhash64(F.lower(w)))).alias("at", "word"))
+    vocabulary = run.save(placed.select("word").distinct(), "benchmark_words")
     used = docs.select(F.explode(loose_words(F.col("text"))).alias("w")).select(F.xxhash64("w").alias("word"))
-    counts = used.join(placed.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
+    counts = used.join(vocabulary, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
     ranked = placed.join(counts, "word", "left").groupBy("item").agg(
         F.sort_array(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("places")
     )
-    length = F.least(F.lit(window), F.size("item"))
+    length = F.least(F.lit(window), F.size("places"))
     # Per window its rarest word; equally rare words are ordered by hash, then place.
     windows = F.transform(
-        F.sequence(F.lit(0), F.size("item") - length),
+        F.sequence(F.lit(0), F.size("places") - length),
         lambda start: F.struct(
             start.alias("start"),
             F.array_min(
@@ -76,16 +84,16 @@ def rarest_words(items: DataFrame, docs: DataFrame, window: int = WINDOW) -> Dat
         (F.col("w.rarest.at") - F.col("w.start")).alias("before"),
         (F.col("w.start") + F.col("length") - 1 - F.col("w.rarest.at")).alias("after"),
     )
-    beside = lambda step: F.lower(F.get("item", F.col("at") + step))
-    return chosen.groupBy(
+    beside = lambda step: F.lower(F.get("words", F.col("at") + step))
+    return chosen.join(items.select("item", "words"), "item").groupBy(
         "item", "word", "at",
         F.when(F.col("after") > 0, beside(1)).alias("next"),
         F.when((F.col("after") == 0) & (F.col("before") > 0), beside(-1)).alias("previous"),
     ).agg(F.min("before").alias("lead"), F.min("after").alias("trail"))
 
 
-def alignments(docs: DataFrame, rarest: DataFrame) -> DataFrame:
-    """Per document that may hold a window: ``key`` and ``found``, its (item, shift) pairs."""
+def alignments(docs: DataFrame, rarest: DataFrame, items: DataFrame) -> DataFrame:
+    """Per document that may hold a window: ``key`` and ``found``, the items and how far each is shifted."""
     words = docs.select("key", loose_words(F.col("text")).alias("words"))
     placed = words.select("key", "words", F.posexplode("words").alias("i", "w")).select(
         "key", "i", F.xxhash64("w").alias("word"), F.size("words").alias("n"),
@@ -97,21 +105,21 @@ def alignments(docs: DataFrame, rarest: DataFrame) -> DataFrame:
         & (F.col("next").isNull() | (F.col("next") == F.col("w_next")))
         & (F.col("previous").isNull() | (F.col("previous") == F.col("w_previous")))
     )
-    pairs = placed.join(rarest, matches)
-    return pairs.groupBy("key").agg(F.collect_set(F.struct("item", (F.col("i") - F.col("at")).alias("shift"))).alias("found"))
+    pairs = placed.join(rarest, matches).select("key", "item", (F.col("i") - F.col("at")).alias("shift")).distinct()
+    return pairs.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("words", "ids", "shift")).alias("found"))
 
 
-# Starts, in the document's words, of the windows of a.item that occur at a.shift.
+# Starts, in the document's words, of the windows of a.words that occur at a.shift.
 _STARTS = """
   transform(
     filter(
-      sequence(0, size(a.item) - least({window}, size(a.item))),
+      sequence(0, size(a.words) - least({window}, size(a.words))),
       s -> a.shift + s >= 0
-        AND a.shift + s + least({window}, size(a.item)) <= size(words)
-        AND slice(words, greatest(a.shift + s + 1, 1), least({window}, size(a.item)))
-            = slice(a.item, s + 1, least({window}, size(a.item)))
+        AND a.shift + s + least({window}, size(a.words)) <= size(words)
+        AND slice(words, greatest(a.shift + s + 1, 1), least({window}, size(a.words)))
+            = slice(a.words, s + 1, least({window}, size(a.words)))
     ),
-    s -> named_struct('start', a.shift + s, 'stop', a.shift + s + least({window}, size(a.item)))
+    s -> named_struct('start', a.shift + s, 'stop', a.shift + s + least({window}, size(a.words)))
   )
 """
 
@@ -127,26 +135,26 @@ _COVERED = """
 """
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, run: Run, window: int = WINDOW) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
     A document is contaminated when at least a twentieth of its words lie in
     benchmark windows.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    items = items_of(benchmark)
-    found = alignments(keyed, rarest_words(items, keyed, window))
+    items = run.save(items_of(benchmark), "items")
+    rarest = run.save(rarest_words(items, keyed, run, window), "rarest_words")
+    found = run.save(alignments(keyed, rarest, items), "alignments")
     # explode of a one-element array: the words are computed once, not again in every lambda below.
     suspects = keyed.select("key", "text").join(found, "key").select(
         "key", F.explode(F.array(exact_words(F.col("text")))).alias("words"), "found"
     )
     starts = _STARTS.format(window=window)
     verified = suspects.select(
-        "key", F.expr(f"filter(transform(found, a -> named_struct('item', a.item, 'ranges', {starts})), h -> size(h.ranges) > 0)").alias("hits")
+        "key", F.expr(f"filter(transform(found, a -> named_struct('ids', a.ids, 'ranges', {starts})), h -> size(h.ranges) > 0)").alias("hits")
     ).filter(F.size("hits") > 0)
-    n_hit = verified.select("key", F.expr(_COVERED).cast("long").alias("n_hit"), F.explode("hits.item").alias("item"))
-    per_doc = n_hit.join(items, "item").groupBy("key").agg(
-        F.max("n_hit").alias("n_hit"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("item_ids")
+    per_doc = verified.groupBy("key").agg(F.first("hits").alias("hits")).select(
+        "key", F.expr(_COVERED).cast("long").alias("n_hit"), F.array_distinct(F.flatten("hits.ids")).alias("item_ids")
     )
     counted = keyed.select("doc_id", "key", F.coalesce(F.size(loose_words(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
     joined = counted.join(per_doc, "key", "left").select(
@@ -156,7 +164,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     return joined.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, run: Run) -> DataFrame:
     """The documents that are not contaminated, with the columns they came with."""
-    dirty = contamination(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("dirty_id"))
+    dirty = contamination(docs, benchmark, run).filter("contaminated").select(F.col("doc_id").alias("dirty_id"))
     return docs.join(dirty, F.col("doc_id").eqNullSafe(F.col("dirty_id")), "left_anti")

@@ -32,7 +32,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document's text repeats benchmark items, and which items."""
     tables = [read_table(spark, tables_dir, name) for name in ("documents", "benchmark")]
-    found = decontamination.contamination(*tables)
+    found = decontamination.contamination(*tables, Run(spark, "contamination"))
     ids = F.array_join(F.array_sort("item_ids"), ",")
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
