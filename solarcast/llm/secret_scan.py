@@ -79,7 +79,7 @@ class Words:
         digits = self.digits = self._count(data, _DIGIT)
         some = [self._count(data, kind) > 0 for kind in (_UPPER, _LOWER, _LINK)]
         much = (digits > 0).astype(int) + (digits * 4 >= length)
-        shape = np.searchsorted(_LENGTHS, length) * 3 + much
+        shape = np.searchsorted(_LENGTHS, length, side="right") * 3 + much
         for flag in some:
             shape = shape * 2 + flag
         shape += 1
