@@ -145,8 +145,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, run: Run, window: int =
     items = run.save(items_of(benchmark), "items")
     rarest = run.save(rarest_words(items, keyed, run, window), "rarest_words")
     found = run.save(alignments(keyed, rarest, items), "alignments")
+    # The suspects' keys alone are small for longer, which spares the other documents' texts the shuffle.
+    keys = run.save(found.select("key"), "suspects")
     # explode of a one-element array: the words are computed once, not again in every lambda below.
-    suspects = keyed.select("key", "text").join(found, "key").select(
+    suspects = keyed.select("key", "text").join(keys, "key", "left_semi").join(found, "key").select(
         "key", F.explode(F.array(exact_words(F.col("text")))).alias("words"), "found"
     )
     starts = _STARTS.format(window=window)
