@@ -41,7 +41,6 @@ from solarcast.session import ship_package
 
 REFIT_FOLD = N_FOLDS  # fold index of the fit on all training rows
 
-_EPS = np.finfo(np.float64).eps
 
 
 def _pairs(k: int):
@@ -68,6 +67,7 @@ def block_moments(
     dbl = [F.col(c).cast("double") for c in cols]
     group = [*keys, (F.col(block) if block else F.lit(0)).cast("int").alias("block")]
     aggs = [F.count("*").alias("n")]
+    aggs += [f(x).alias(f"_{n}{i}") for n, f in (("l", F.min), ("h", F.max)) for i, x in enumerate(dbl[:-1])]
     aggs += [F.sum(x).alias(f"_s{i}") for i, x in enumerate(dbl)]
     aggs += [F.sum(dbl[i] * dbl[j]).alias(f"_p{i}_{j}") for i, j in _pairs(len(cols))]
     agg = rows.groupBy(*group).agg(*aggs)
@@ -77,6 +77,8 @@ def block_moments(
         "n",
         F.array(*[F.col(f"_s{i}") for i in range(len(cols))]).alias("sums"),
         F.array(*[F.col(f"_p{i}_{j}") for i, j in _pairs(len(cols))]).alias("products"),
+        F.array(*[F.col(f"_l{i}") for i in range(len(features))]).alias("low"),
+        F.array(*[F.col(f"_h{i}") for i in range(len(features))]).alias("high"),
     )
 
 
@@ -175,7 +177,7 @@ def feature_sign_search(G, c, alpha, w0=None, max_steps: int = 10_000):
         if best_t is None:
             return w
         w = best_w
-    return w
+    raise ArithmeticError(f"no Lasso solution verified after {max_steps} steps")
 
 
 def enumerate_signs(G, c, alpha, max_features: int = 7):
@@ -262,17 +264,15 @@ def solve_lasso(G, c, alpha, cd_checks=(5, 20, 60)):
     return w
 
 
-def standardised_problem(n, mean, comoment, p: int):
+def standardised_problem(n, mean, comoment, p: int, constant):
     """Scaler and Lasso inputs from merged moments of p features and a target.
 
     Returns ``scale`` (population deviation, 1 for constant features), the
     correlation-form Gram matrix ``G`` and ``c = cov(x, y) / scale``.
     """
     var = np.einsum("bjj->bj", comoment)[:, :p] / n[:, None]
-    mu = mean[:, :p]
-    nn = n[:, None].astype(float)
-    # A feature is constant when its variance is within rounding error of 0.
-    constant = var <= nn * _EPS * var + (nn * mu * _EPS) ** 2
+    # Sums that nearly cancel can leave no variance for a feature that varies by less than rounding.
+    constant = constant | (var <= 0)
     scale = np.where(constant, 1.0, np.sqrt(np.maximum(var, 0.0)))
     cov = comoment / n[:, None, None]
     keep = (~constant).astype(float)
@@ -321,7 +321,7 @@ def _solver(keys: Sequence[str], p: int, alphas: Sequence[float], with_folds: bo
         for pdf in batches:
             if pdf.empty:
                 continue
-            meta, ns, mus, Cs = [], [], [], []
+            meta, ns, mus, Cs, fixed = [], [], [], [], []
             for r in range(len(pdf)):
                 blocks = sorted(pdf["blocks"].iat[r], key=lambda b: b["block"])
                 bn = np.array([b["n"] for b in blocks], dtype=np.int64)
@@ -334,6 +334,7 @@ def _solver(keys: Sequence[str], p: int, alphas: Sequence[float], with_folds: bo
                         for b, nb, mu in zip(blocks, bn, bmu)
                     ]
                 )
+                low, high = (np.array([np.asarray(b[side], dtype=float) for b in blocks]) for side in ("low", "high"))
                 ids = [b["block"] for b in blocks]
                 folds = []
                 if with_folds and ids == list(range(N_FOLDS + 1)):
@@ -346,10 +347,11 @@ def _solver(keys: Sequence[str], p: int, alphas: Sequence[float], with_folds: bo
                     ns.append(n)
                     mus.append(mu)
                     Cs.append(C)
+                    fixed.append(low[:upto].min(axis=0) == high[:upto].max(axis=0))
             n_arr = np.array(ns, dtype=float)
             mu_arr = np.array(mus)
             C_arr = np.array(Cs)
-            scale, G, c = standardised_problem(n_arr, mu_arr, C_arr, p)
+            scale, G, c = standardised_problem(n_arr, mu_arr, C_arr, p, np.array(fixed))
             P = len(meta)
             Grep = np.repeat(G, n_alpha, axis=0)
             crep = np.repeat(c, n_alpha, axis=0)
@@ -382,7 +384,7 @@ def fit_from_moments(
     """
     keys = list(keys)
     packed = moments.groupBy(*keys).agg(
-        F.collect_list(F.struct("block", "n", "sums", "products")).alias("blocks")
+        F.collect_list(F.struct("block", "n", "sums", "products", "low", "high")).alias("blocks")
     )
     # The moment rows are tiny but the solve is CPU work: spread the series
     # over the configured number of shuffle partitions so that adaptive

@@ -22,10 +22,11 @@ def regression_metrics(rows: DataFrame, group_cols: Sequence, actual: str = "act
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err * err).alias("mse"),
         F.var_pop(actual).alias("_var"),
+        (F.min(actual) == F.max(actual)).alias("_constant"),
     )
     r2 = (
         F.when(F.col("n_rows") < 2, F.lit(None).cast("double"))
-        .when(F.col("_var") == 0, F.when(F.col("mse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(F.col("_constant"), F.when(F.col("mse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - F.col("mse") / F.col("_var"))
     )
-    return agg.withColumn("r2", r2).drop("_var")
+    return agg.withColumn("r2", r2).drop("_var", "_constant")

@@ -152,12 +152,3 @@ def lateness_by_day(accepted: DataFrame) -> DataFrame:
             F.max("_delay").alias("max_delay_s"),
         )
     )
-
-
-def reading_energy(rows: DataFrame, group_cols, power: str = "pv_power_w_avg") -> DataFrame:
-    """Energy totals of quarter rows grouped by ``group_cols``."""
-    return rows.groupBy(*group_cols).agg(
-        sum_or_zero(slot_energy_kwh(power)).alias("energy_kwh"),
-        F.count("*").alias("n_quarters"),
-        F.count_if(F.col(power).isNull()).alias("n_null"),
-    )

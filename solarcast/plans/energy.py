@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solarcast.constants import SNAPSHOT_DATE, SPAN_END, SPAN_START
 from solarcast.operators import energy as en
@@ -41,13 +42,16 @@ def reading_gaps(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DAT
 
 
 def inverter_gap_alerts(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE,
-                        first_day: str = SPAN_START, min_hours: int = 2) -> DataFrame:
+                        first_day: str | None = None, min_hours: int = 2) -> DataFrame:
     """Inverters that went at least ``min_hours`` of daylight without a measured reading.
 
     The per-inverter view of reading_gaps: a site can report every quarter
     while one of its inverters is silent, which only shows at inverter level.
+    Covers the days from ``first_day``, by default the first day of the log.
     """
-    register = accepted_readings(spark, tables_dir).select("site_id", "inverter_id").distinct()
+    log = accepted_readings(spark, tables_dir)
+    register = log.select("site_id", "inverter_id").distinct()
+    first_day = first_day or log.agg(F.min("ts").cast("date")).first()[0] or as_of
     return en.inverter_gap_alerts(
         current_readings(spark, tables_dir), table(spark, tables_dir, "sun_hourly"),
         table(spark, tables_dir, "sites"), first_day, as_of, min_quarters=4 * min_hours,

@@ -58,6 +58,7 @@ def forecast_day_check(spark: SparkSession, tables_dir: str, as_of: str = SNAPSH
     nothing. The check is one aggregate row, not the table, on the driver.
     """
     check = tsr.forecast_day_check(feature_view(spark, tables_dir), table(spark, tables_dir, "sites"), as_of)
+    check = Run(spark, "forecast_day_check").save(check, "readiness")  # read by the test below and by the caller
     if fail_when_none_ready:
         require_ready(check)
     return check

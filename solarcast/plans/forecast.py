@@ -86,8 +86,12 @@ def fixture_summary(view: DataFrame, as_of, keys: Sequence[str] = SITE_KEYS) ->
     )
 
 
-def report_from_forecast(forecast: DataFrame, view: DataFrame, keys: Sequence[str] = SITE_KEYS) -> DataFrame:
-    """Forecast rows with the report columns of the feature table, power replaced."""
+def report_from_forecast(forecast: DataFrame, view: DataFrame, day=None, keys: Sequence[str] = SITE_KEYS) -> DataFrame:
+    """Forecast rows with the report columns of the feature table, power replaced.
+
+    With ``day``, the one day that ``forecast`` covers, only that day of the
+    feature table is read.
+    """
     keys = list(keys)
-    context = view.drop(TARGET)
+    context = (view if day is None else on_day_rows(view, "ts", day)).drop(TARGET)
     return forecast.select(*keys, "ts", TARGET).join(context, [*keys, "ts"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +40,13 @@ def standardize(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE
     aggs = [F.count("*").alias("n")]
     for i, c in enumerate(FEATURES):
         x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_s{i}")]
+        aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_s{i}"), F.min(x).alias(f"_l{i}"), F.max(x).alias(f"_h{i}")]
     wide = rows.groupBy("site_id").agg(*aggs)
     entries = [
         F.struct(
             F.lit(c).alias("feature"),
             F.col(f"_m{i}").alias("mean"),
-            F.when(F.col(f"_s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"_s{i}")).alias("scale"),
+            F.when(F.col(f"_l{i}") == F.col(f"_h{i}"), F.lit(1.0)).otherwise(F.col(f"_s{i}")).alias("scale"),
         )
         for i, c in enumerate(FEATURES)
     ]
@@ -70,7 +72,8 @@ def global_lasso_fit(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT
 
 
 def _training(spark, tables_dir, as_of) -> Training:
-    return train(feature_view(spark, tables_dir), as_of, SITE_KEYS)
+    run = Run(spark, "training")
+    return train(materialized_view(spark, tables_dir, run), as_of, SITE_KEYS, run=run)
 
 
 def alpha_grid_search(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE) -> DataFrame:
@@ -115,15 +118,12 @@ def train_and_validate(spark: SparkSession, tables_dir: str, as_of: str = SNAPSH
     view = materialized_view(spark, tables_dir, run)
     training = train(view, as_of, SITE_KEYS, run=run)
     models = run.save(training.models, "models")
-    run.save(training.scores, "cv_scores")
-    training = Training(training.keys, training.split, training.fits, training.scores, training.best, models)
+    training = replace(training, models=models)
     return run.save(holdout_metrics(training), "metrics")
 
 
 def _test_rows_with_features(spark, tables_dir, as_of):
-    view = feature_view(spark, tables_dir)
-    training = train(view, as_of, SITE_KEYS)
-    preds = _holdout(training).filter(F.col("split") == tsr.SPLIT_TEST)
+    preds = _holdout(_training(spark, tables_dir, as_of)).filter(F.col("split") == tsr.SPLIT_TEST)
     return preds
 
 

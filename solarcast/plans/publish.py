@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solarcast.constants import KIND_PREDICTION, SITE_KEYS, SNAPSHOT_DATE, TARGET
+from solarcast.constants import FEATURES, KIND_PREDICTION, SITE_KEYS, SNAPSHOT_DATE, TARGET
 from solarcast.functions.solar import slot_energy_kwh
 from solarcast.functions.text import area_or_unknown
 from solarcast.operators import timeseries as tsr
@@ -35,7 +35,7 @@ class Published:
 
 
 def publish_forecast(spark: SparkSession, view: DataFrame, sites: DataFrame, as_of, run: Run,
-                     store_path: str | None = None) -> Published:
+                     store_path: str | None = None, features=FEATURES, drop_last: int = 96) -> Published:
     """Train, forecast tomorrow, and publish the Prediction report.
 
     Steps, each writing a table into the run folder: readiness per site (the
@@ -46,10 +46,10 @@ def publish_forecast(spark: SparkSession, view: DataFrame, sites: DataFrame, as_
     day = forecast_day(as_of)
     readiness = run.save(tsr.forecast_day_check(view, sites, as_of), "readiness")
     require_ready(readiness)
-    models = run.save(train(view, as_of, SITE_KEYS, run=run).models, "models")
-    forecast = run.save(forecast_rows(view, models, day, SITE_KEYS), "forecast")
+    models = run.save(train(view, as_of, SITE_KEYS, features=features, run=run, drop_last=drop_last).models, "models")
+    forecast = run.save(forecast_rows(view, models, day, SITE_KEYS, features), "forecast")
     store = store_path or run.table_path("reports")
-    write_reports(report_rows(report_from_forecast(forecast, view), KIND_PREDICTION, day), store)
+    write_reports(report_rows(report_from_forecast(forecast, view, day), KIND_PREDICTION, day), store, [(KIND_PREDICTION, day)])
     published = read_store(spark, store).filter(
         (F.col("kind") == KIND_PREDICTION) & (F.col("report_date") == F.lit(day.isoformat()).cast("date"))
     )

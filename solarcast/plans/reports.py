@@ -33,18 +33,19 @@ def outcome_rows(view: DataFrame, day) -> DataFrame:
     return rows.select("site_id", "ts", *REPORT_COLUMNS)
 
 
-def daily_actuals_rows(view: DataFrame, as_of) -> DataFrame:
-    return outcome_rows(view, as_of)
-
-
 def daily_actuals(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE,
-                  store_path: str | None = None, out_path: str | None = None) -> DataFrame:
-    """Today's measured rows per site, published as the Utfall report and as CSV."""
+                  store_path: str | None = None, out_path: str | None = None,
+                  view: DataFrame | None = None) -> DataFrame:
+    """Today's measured rows per site, published as the Utfall report and as CSV.
+
+    They come from ``view``, an existing feature table, or are built from the
+    raw tables, for that day only.
+    """
     run = Run(spark, "daily_actuals", out_path)
-    view = materialized_view(spark, tables_dir, run)
-    rows = outcome_rows(view, as_of)
+    day = to_date_value(as_of)
+    rows = run.save(outcome_rows(feature_view(spark, tables_dir) if view is None else view, day), "outcome")
     store = store_path or run.table_path("reports")
-    rs.write_reports(rs.report_rows(rows, KIND_OUTCOME, as_of), store)
+    rs.write_reports(rs.report_rows(rows, KIND_OUTCOME, day), store, [(KIND_OUTCOME, day)])
     published = _report(spark, store, KIND_OUTCOME, as_of)
     write_csv(published, run.table_path(f"csv/{KIND_OUTCOME}_{to_date_value(as_of).isoformat()}"))
     return published.select("site_id", "ts", *REPORT_COLUMNS)
@@ -67,7 +68,7 @@ def dated_report_sink(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHO
     day = forecast_day(as_of)
     models = run.save(train(view, as_of, SITE_KEYS, run=run).models, "models")
     forecast = run.save(forecast_rows(view, models, day, SITE_KEYS), "forecast")
-    prediction = rs.report_rows(report_from_forecast(forecast, view), KIND_PREDICTION, day)
+    prediction = rs.report_rows(report_from_forecast(forecast, view, day), KIND_PREDICTION, day)
     store = run.table_path("reports")
     rs.write_reports(prediction, store)
     rs.write_reports(rs.report_rows(outcome_rows(view, as_of), KIND_OUTCOME, as_of), store)

@@ -23,6 +23,8 @@ from solarcast.plans.publish import forecast_report_energy
 from solarcast.plans.run import Run
 from solarcast.operators import timeseries as tsr
 from solarcast.plans.training import train
+from solarcast.functions.time import to_date_value
+from solarcast.sources import paths
 from solarcast.sources.report_store import read_store, report_rows, write_reports
 
 FORECAST_SCHEMA = T.StructType(
@@ -41,20 +43,10 @@ def site_bucket(n_buckets: int):
     return F.pmod(F.xxhash64(F.col("site_id")), F.lit(n_buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 def finished(spark: SparkSession, run: Run) -> set:
     """The (step, bucket) entries recorded in the run's ledger (at most one per bucket)."""
     path = run.table_path("ledger")
-    if not _exists(spark, path):
+    if not paths.exists(spark, path):
         return set()
     rows = spark.read.schema(LEDGER_SCHEMA).parquet(path).distinct().collect()
     return {(r.step, r.bucket) for r in rows}
@@ -66,15 +58,28 @@ def record(spark: SparkSession, run: Run, step: str, bucket: int = -1) -> None:
     entry.coalesce(1).write.mode("overwrite").parquet(run.table_path(f"ledger/entry={step}_{bucket}"))
 
 
+def check_settings(spark: SparkSession, run: Run, as_of, n_buckets: int) -> None:
+    """Record what a new run forecasts; refuse to resume one that was started otherwise."""
+    path, now = run.table_path("settings"), (to_date_value(as_of), n_buckets)
+    if paths.exists(spark, f"{path}/_SUCCESS"):
+        before = tuple(spark.read.parquet(path).select("as_of", "n_buckets").first())
+        if before != now:
+            raise ValueError(f"this run was started with as_of, n_buckets = {before}, not {now}")
+    else:
+        spark.createDataFrame([now], "as_of date, n_buckets int").coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def run_fleet_forecast(spark: SparkSession, tables_dir: str, run: Run, as_of=SNAPSHOT_DATE,
                        store_path: str | None = None, n_buckets: int = 8,
                        max_buckets: int | None = None) -> bool:
     """Run or resume a fleet forecast in ``run``; True once the report is published.
 
     ``max_buckets`` bounds the buckets processed by this call (for time-boxed
-    runs); the next call continues from the ledger.
+    runs); the next call continues from the ledger. It must have the same
+    ``as_of`` and ``n_buckets``, or it is refused.
     """
     day = forecast_day(as_of)
+    check_settings(spark, run, as_of, n_buckets)
     done = finished(spark, run)
     if ("features", -1) not in done:
         materialized_view(spark, tables_dir, run)
@@ -100,7 +105,7 @@ def run_fleet_forecast(spark: SparkSession, tables_dir: str, run: Run, as_of=SNA
         *[run.table_path(f"parts/bucket={b}") for b in range(n_buckets)]
     )
     store = store_path or run.table_path("reports")
-    write_reports(report_rows(report_from_forecast(forecast, view), KIND_PREDICTION, day), store)
+    write_reports(report_rows(report_from_forecast(forecast, view, day), KIND_PREDICTION, day), store, [(KIND_PREDICTION, day)])
     record(spark, run, "published")
     return True
 

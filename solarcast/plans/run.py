@@ -23,6 +23,9 @@ class Run:
         return f"{self.path}/{name}"
 
     def save(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+        if partition_by:
+            # Rows of one partition are brought together, large partitions split, so few files arise.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

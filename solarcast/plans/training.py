@@ -16,8 +16,6 @@ from solarcast.operators.metrics import regression_metrics
 from solarcast.operators.timeseries import SPLIT_TEST, SPLIT_VALIDATION, split_rows
 from solarcast.plans.run import Run
 
-SPLIT_LABELS = {SPLIT_VALIDATION: "Validation", SPLIT_TEST: "Test"}
-
 
 @dataclass
 class Training:
@@ -29,29 +27,32 @@ class Training:
     scores: DataFrame  # cross-validation error per (keys, alpha, fold)
     best: DataFrame    # chosen alpha per series
     models: DataFrame  # the refit model per series
+    features: Sequence[str] = FEATURES
 
 
 def train(view: DataFrame, as_of, keys: Sequence[str] = SITE_KEYS, alphas: Sequence[float] = ALPHAS,
-          features: Sequence[str] = FEATURES, target: str = TARGET, run: Run | None = None) -> Training:
+          features: Sequence[str] = FEATURES, target: str = TARGET, run: Run | None = None,
+          drop_last: int = 96) -> Training:
     """Train one model per series on history before ``as_of``.
 
     Series with fewer than six training rows cannot be cross-validated and
-    get no model. Runs the moment aggregation and the solver at once and
+    get no model. ``drop_last`` rows at the end of each history are left out. Runs the moment aggregation and the solver at once and
     writes the fits (and, when ``run`` is given, the labelled history) to the
     run folder; the rest stays lazy.
     """
     keys = list(keys)
-    split = split_rows(view, as_of, keys, features=features, target=target)
+    split = split_rows(view, as_of, keys, features=features, target=target, drop_last=drop_last)
     if run is not None:
         split = run.save(split, "split")
     # The fits (a few rows per series) feed both the search and the refit;
     # writing them to the shared folder runs the solver once for both.
     run = run or Run(view.sparkSession, "training")
     fits = run.save(tuning.fold_fits(split, keys, alphas, features, target), "fits")
-    scores = tuning.cv_scores(split, fits, keys, alphas, features, target)
+    # Scored once: the best alpha and the score table both come from the written scores.
+    scores = run.save(tuning.cv_scores(split, fits, keys, alphas, features, target), "cv_scores")
     best = tuning.best_alpha(scores, keys)
     models = tuning.tuned_models(fits, best, keys, features)
-    return Training(keys, split, fits, scores, best, models)
+    return Training(keys, split, fits, scores, best, models, features)
 
 
 def score(rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES,
@@ -71,10 +72,9 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Seq
     )
 
 
-def holdout_predictions(training: Training, features: Sequence[str] = FEATURES,
-                        target: str = TARGET) -> DataFrame:
+def holdout_predictions(training: Training, target: str = TARGET) -> DataFrame:
     """Validation and test rows scored by the refit model, night-masked."""
-    keys = training.keys
+    keys, features = training.keys, training.features
     rows = training.split.filter(F.col("split").isin(SPLIT_VALIDATION, SPLIT_TEST))
     scored = score(rows, training.models, keys, features)
     return scored.select(

@@ -8,12 +8,15 @@ changes nothing. The store is created by its first write.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from solarcast.constants import REPORT_COLUMNS
 from solarcast.functions.time import day_lit
+from solarcast.sources import paths
 from solarcast.sources.schemas import FEATURE_VIEW
 
 PARTITION_COLUMNS = ("kind", "report_date")
@@ -44,11 +47,21 @@ def report_rows(rows: DataFrame, kind: str, report_date=None, date_col: str | No
     )
 
 
-def write_reports(rows: DataFrame, store_path: str) -> None:
-    """Replace the (kind, report_date) partitions present in ``rows``."""
+def write_reports(rows: DataFrame, store_path: str, reports: Sequence[tuple] = ()) -> None:
+    """Replace the (kind, report_date) partitions present in ``rows``.
+
+    ``reports`` names the (kind, date) pairs that the rows stand for. A named
+    pair without a row becomes an empty report instead of keeping its old rows.
+    """
+    spark = rows.sparkSession
+    for kind, date in reports:
+        folder = f"{store_path}/kind={kind}/report_date={date}"
+        mine = rows.filter((F.col("kind") == kind) & (F.col("report_date") == day_lit(date)))
+        if paths.exists(spark, folder) and mine.isEmpty():
+            mine.drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(folder)
     (
         rows.select(*STORE_SCHEMA.fieldNames())
-        .repartition(*PARTITION_COLUMNS, "site_id")
+        .hint("rebalance", *PARTITION_COLUMNS)
         .sortWithinPartitions("site_id", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

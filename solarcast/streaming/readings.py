@@ -25,15 +25,25 @@ from solarcast.operators import energy as en
 from solarcast.operators import readings as rd
 from solarcast.plans.readings import CURRENT_TABLE_SCHEMA, merge_into_table, read_current_table
 from solarcast.plans.run import Run
+from solarcast.sources import paths
 from solarcast.sources.schemas import PV_QUARTERS
 
 # Rows written more than this long after their slot ended are late.
 LATENESS_LIMIT = "6 HOURS"
 
+# Files of the log that one micro-batch takes at most.
+FILES_PER_BATCH = 32
+
 
 def reading_stream(spark: SparkSession, source_dir: str, file_glob: str | None = "pv_quarters.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The reading log as a stream of new Parquet files in ``source_dir``."""
+                   max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The reading log as a stream of new Parquet files.
+
+    ``file_glob`` names the log in ``source_dir``: one file, or a folder whose
+    files are then streamed. Without it every file in ``source_dir`` is read.
+    """
+    if file_glob and paths.is_folder(spark, f"{source_dir.rstrip('/')}/{file_glob}"):
+        source_dir, file_glob = f"{source_dir.rstrip('/')}/{file_glob}", None
     reader = spark.readStream.schema(PV_QUARTERS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -64,6 +74,7 @@ class ReadingsSink:
         self.run = run
         self.late_after = late_after
         self.totals = totals
+        self.staged: list[str] = []  # staging folders made by this object
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -83,9 +94,12 @@ class ReadingsSink:
             late = F.col("recorded_at") > slot_end + F.expr(f"INTERVAL {self.late_after}")
             accepted.filter(late).write.mode("overwrite").parquet(run.table_path(f"late/batch={batch_id}"))
             accepted = accepted.filter(~late)
-        staged = merge_into_table(
-            spark, run.table_path("current_readings"), accepted, run.table_path(f"staging/batch={batch_id}")
-        )
+        staging = run.table_path(f"staging/batch={batch_id}")
+        staged = merge_into_table(spark, run.table_path("current_readings"), accepted, staging)
+        # A restart can only repeat the latest batch; the staged copies before it are done with.
+        for earlier in self.staged:
+            paths.remove_own(spark, earlier)
+        self.staged = [staging]
         if self.totals:
             days = staged.select("day").distinct()
             current = spark.read.schema(CURRENT_TABLE_SCHEMA).parquet(run.table_path("current_readings"))
