@@ -159,7 +159,8 @@ def convert(arcs: DataFrame, run: Run) -> DataFrame:
         if held:
             yield close()
 
-    joined = arcs.select("key", "arc").join(revisits, "key", "left")
+    # A merge join at every size: its memory does not depend on how many pages repeat.
+    joined = arcs.select("key", "arc").join(revisits.hint("merge"), "key", "left")
     return run.save(joined.mapInArrow(write, "path string"), "files")
 
 
