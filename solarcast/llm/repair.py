@@ -17,12 +17,15 @@ PAIRS_PER_PASS = 3000
 _SLOTS = 20  # bits of the table in which pairs are counted before the exact count
 
 
-def _frequent_pairs(keys: np.ndarray, count: int) -> np.ndarray:
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).view(np.int64)
+
+
+def _frequent_pairs(keys: np.ndarray, slots: np.ndarray, count: int) -> np.ndarray:
     """The most frequent values of ``keys``, each found at least four times."""
-    slot = (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
-    sizes = np.bincount(slot.view(np.int64), minlength=1 << _SLOTS)
+    sizes = np.bincount(slots, minlength=1 << _SLOTS)
     least = max(4, int(np.partition(sizes, -count)[-count]))
-    values, found = np.unique(keys[sizes[slot.view(np.int64)] >= least], return_counts=True)
+    values, found = np.unique(keys[(sizes >= least)[slots]], return_counts=True)
     order = np.argsort(-found, kind="stable")[:count]
     return np.sort(values[order[found[order] >= 4]])
 
@@ -44,9 +47,15 @@ def compress(ids: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
         keys = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         inside = np.flatnonzero(~last[:-1])
         keys = keys[inside]
-        pairs = _frequent_pairs(keys, PAIRS_PER_PASS) if len(keys) else keys
+        slots = _slots(keys)
+        pairs = _frequent_pairs(keys, slots, PAIRS_PER_PASS) if len(keys) else keys
         if not len(pairs):
             break
+        # Only keys that share a slot with a chosen pair are compared with the pairs.
+        chosen = np.zeros(1 << _SLOTS, bool)
+        chosen[_slots(pairs)] = True
+        near = np.flatnonzero(chosen[slots])
+        keys, inside = keys[near], inside[near]
         rule = np.searchsorted(pairs, keys)
         rule[rule == len(pairs)] = 0
         hit = pairs[rule] == keys

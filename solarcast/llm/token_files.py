@@ -95,6 +95,6 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         ["doc_id", "start", "ids"],
                     )
 
-    # One file per task keeps a task's memory at one shard.
-    files = manifest.select("path", "start").repartition(F.col("path"))
+    # As many tasks as files: a stated number is not merged into fewer by adaptive execution.
+    files = manifest.select("path", "start").repartition(max(1, manifest.count()), "path")
     return files.mapInArrow(read, "doc_id long, start long, ids binary")
