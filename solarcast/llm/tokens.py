@@ -7,7 +7,7 @@ import os
 import numpy as np
 
 # Words kept per tokenizer in one Python worker; beyond that the memory starts afresh.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 1_200_000
 END_ID = 2
 
 _CODERS: dict[str, "Coder"] = {}
@@ -25,8 +25,9 @@ class Coder:
 
     Both kinds of tokenizer cut a text at white space before anything else, so
     pieces between single spaces and line breaks can be encoded alone. A
-    byte-level tokenizer joins a space to the word after it: such a word is
-    looked up with its space. Texts with any other white space are encoded whole.
+    byte-level tokenizer joins a space to the word after it: there a bare word
+    stands for the word with its space, and one marked by a tab for the word at
+    the start of a line. Texts with any other white space are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -44,13 +45,18 @@ class Coder:
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, many in one text, and remember their ids."""
         groups = [pieces[i:i + 2000] for i in range(0, len(pieces), 2000)]
-        made = self.tokenizer.encode_batch_fast([self.between.join(g) for g in groups], add_special_tokens=False)
+        made = self.tokenizer.encode_batch_fast([self.between.join(map(self._text, g)) for g in groups], add_special_tokens=False)
         for group, encoded in zip(groups, made):
             ids = np.array(encoded.ids, "<u4")
             cuts = np.flatnonzero(ids == self.mark) * 4
             raw = ids.tobytes()
             self.known.update(zip(group, [raw[i:j] for i, j in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)])]))
 
+    def _text(self, piece: str) -> str:
+        if not self.spaced:
+            return piece
+        return piece[1:] if piece[0] == "\t" else " " + piece
+
     def _pieces(self, text: str) -> list[str] | None:
         """The pieces of a text that has only single spaces and line breaks between words."""
         words = text.split()
@@ -59,11 +65,13 @@ class Coder:
         if not self.spaced:
             return words
         if "\n" not in text:
-            return [words[0], *[" " + w for w in words[1:]]]
+            words[0] = "\t" + words[0]
+            return words
         pieces = []
         for line in text.split("\n"):
             first, *rest = line.split(" ")
-            pieces += ["\n", first, *[" " + w for w in rest]]
+            pieces += ["\n", "\t" + first]
+            pieces += rest
         return pieces[1:]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
