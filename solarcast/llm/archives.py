@@ -184,4 +184,4 @@ def read_warc(files: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     ddl = "record_id string, source long, record_type string, url string, payload_bytes long, payload_digest string, refers_to_id string"
-    return files.select("path").repartition(F.col("path")).mapInArrow(read, ddl)
+    return files.select("path").repartition(max(1, files.count()), "path").mapInArrow(read, ddl)
