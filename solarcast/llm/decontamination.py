@@ -136,7 +136,8 @@ _COVERED = """
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, run: Run, window: int = WINDOW) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
+    """Per row of ``docs``: ``doc_id``, ``key`` (a hash of id and text), ``n_words``,
+    ``n_hit``, ``item_ids`` and ``contaminated``.
 
     A document is contaminated when at least a twentieth of its words lie in
     benchmark windows.
@@ -160,13 +161,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, run: Run, window: int =
     )
     counted = keyed.select("doc_id", "key", F.coalesce(F.size(loose_words(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
     joined = counted.join(per_doc, "key", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        "doc_id", "key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
     return joined.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, run: Run) -> DataFrame:
-    """The documents that are not contaminated, with the columns they came with."""
-    dirty = contamination(docs, benchmark, run).filter("contaminated").select(F.col("doc_id").alias("dirty_id"))
-    return docs.join(dirty, F.col("doc_id").eqNullSafe(F.col("dirty_id")), "left_anti")
+    """The documents that are not contaminated, with the columns they came with.
+
+    Rows are judged one by one: a clean text stays where another row with the
+    same doc_id, or also without one, is contaminated.
+    """
+    dirty = contamination(docs, benchmark, run).filter("contaminated").select("key").distinct()
+    return docs.join(dirty, F.xxhash64(docs["doc_id"], docs["text"]) == dirty["key"], "left_anti")

@@ -123,6 +123,10 @@ def test_contamination_equals_brute_force(spark, docs, texts):
         assert (found[i]["n_words"], found[i]["n_hit"], set(found[i]["item_ids"])) == (len(words), len(hit), ids), i
     kept = decontamination.drop_contaminated(docs, bench, Run(spark, "t"))
     assert kept.count() == sum(not r["contaminated"] for r in found.values()) and kept.columns == docs.columns
+    # Rows with the same doc_id, or without one, are judged apart.
+    mixed = spark.createDataFrame([(k, t, "x") for k in (1, None) for t in (texts[5], texts[6])], "doc_id long, text string, key string")
+    left = decontamination.drop_contaminated(mixed, bench.filter("item_id = 3"), Run(spark, "t")).collect()
+    assert sorted(map(tuple, left), key=str) == [(1, texts[6], "x"), (None, texts[6], "x")]
     clean = decontamination.contamination(docs, bench.limit(0), Run(spark, "t"))
     assert not any(r["contaminated"] for r in clean.collect())
 
