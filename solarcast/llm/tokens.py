@@ -9,6 +9,8 @@ import numpy as np
 # Words kept per tokenizer in one Python worker; beyond that the memory starts afresh.
 CACHE_WORDS = 1_200_000
 END_ID = 2
+# New words encoded as one text; the tokenizer is slower on longer texts.
+TOGETHER = 50
 
 _CODERS: dict[str, "Coder"] = {}
 
@@ -43,8 +45,8 @@ class Coder:
         self.known: dict[str, bytes] = {"\n": np.array(ids("\n"), "<u4").tobytes()}
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many in one text, and remember their ids."""
-        groups = [pieces[i:i + 2000] for i in range(0, len(pieces), 2000)]
+        """Encode new pieces, some in one text, and remember their ids."""
+        groups = [pieces[i:i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
         made = self.tokenizer.encode_batch_fast([self.between.join(map(self._text, g)) for g in groups], add_special_tokens=False)
         for group, encoded in zip(groups, made):
             ids = np.array(encoded.ids, "<u4")
