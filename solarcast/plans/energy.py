@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarcast.constants import SNAPSHOT_DATE, SPAN_END, SPAN_START
+from solarcast.functions.solar import slot_energy_kwh
+from solarcast.functions.time import day_of, midnight
+from solarcast.operators import battery
 from solarcast.operators import energy as en
 from solarcast.plans.inputs import accepted_readings, current_readings, feature_view, site_power, table
 
@@ -64,6 +67,16 @@ def actual_value_sek(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT
     return en.actual_value(feature_view(spark, tables_dir), as_of)
 
 
+def battery_size_study(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE,
+                       sizes: tuple[float, ...] = (5, 10, 15, 20)) -> DataFrame:
+    """Per site: what its past production would have earned with batteries of several sizes."""
+    past = feature_view(spark, tables_dir).filter(F.col("ts") < midnight(as_of))
+    quarters = past.select(
+        "site_id", day_of("ts").alias("day"), "ts", slot_energy_kwh("pv_power_w_avg").alias("energy_kwh"), "price_sek_kwh"
+    )
+    return battery.size_study(quarters, sizes)
+
+
 def negative_price_energy(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE) -> DataFrame:
     """Per area and past day: energy produced while the spot price was negative."""
     return en.negative_price_energy(feature_view(spark, tables_dir), table(spark, tables_dir, "sites"), as_of)

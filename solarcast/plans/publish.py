@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from solarcast.constants import FEATURES, KIND_PREDICTION, SITE_KEYS, SNAPSHOT_DATE, TARGET
 from solarcast.functions.solar import slot_energy_kwh
 from solarcast.functions.text import area_or_unknown
+from solarcast.functions.time import on_day_rows
+from solarcast.operators import battery
 from solarcast.operators import timeseries as tsr
 from solarcast.plans.features import materialized_view, require_ready
 from solarcast.plans.forecast import forecast_day, forecast_hourly_energy as _hourly
@@ -109,7 +111,7 @@ def area_forecast_energy(spark: SparkSession, tables_dir: str, as_of: str = SNAP
 
 def _priced_forecast(spark, tables_dir, as_of):
     forecast, view = forecast_frame(spark, tables_dir, as_of)
-    prices = view.select("site_id", "ts", "price_sek_kwh")
+    prices = on_day_rows(view, "ts", forecast_day(as_of)).select("site_id", "ts", "price_sek_kwh")
     return forecast.join(prices, ["site_id", "ts"], "left")
 
 
@@ -165,6 +167,12 @@ def best_sell_quarters(spark: SparkSession, tables_dir: str, as_of: str = SNAPSH
     )
 
 
+def battery_day_plan(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE,
+                     battery_kwh: float = 10) -> DataFrame:
+    """Per site, when to store and when to sell tomorrow's forecast energy for the highest income."""
+    return battery.day_plan(_priced_forecast(spark, tables_dir, as_of), battery_kwh)
+
+
 def top_sites_by_forecast(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE,
                           top: int = 10) -> DataFrame:
     """The ``top`` sites with the most forecast energy tomorrow, ties to the smaller id.
