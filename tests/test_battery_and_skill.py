@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from solarcast.operators import battery
-from solarcast.plans.backtest import compare_setups, skill_over_repetition
+from solarcast.plans.backtest import accuracy_by_month, compare_setups, skill_over_repetition
 
 START = dt.datetime(2025, 6, 1)
 QUARTER = dt.timedelta(minutes=15)
@@ -92,3 +92,17 @@ def test_setups_are_compared_on_common_quarters(spark):
                                   "site_id long, ts timestamp_ntz, pv_power_w_avg double")
     found = compare_setups(table, power, 2)
     assert sorted(map(tuple, found.collect())) == [(1, "a", 0, 1, 1.0, 1.0), (1, "b", 0, 1, 3.0, 9.0)]
+
+
+def test_accuracy_is_pooled_within_each_calendar_month(spark):
+    last, first, second = dt.date(2025, 5, 31), dt.date(2025, 6, 1), dt.date(2025, 6, 2)
+    at = lambda day, q: dt.datetime.combine(day, dt.time()) + q * QUARTER
+    forecast = [(1, at(last, 0), 4000.0, 1.0, last), (1, at(first, 0), 4000.0, 2.0, first), (1, at(first, 1), 4000.0, 2.0, first),
+                (1, at(second, 0), 0.0, 0.0, second)]
+    table = spark.createDataFrame(forecast, "site_id long, ts timestamp_ntz, pv_power_w_avg double, day_energy_kwh double, target_day date")
+    power = [(1, at(last, 0), 8000.0), (1, at(first, 0), 4000.0), (1, at(first, 1), None), (1, at(second, 0), 4000.0)]
+    found = accuracy_by_month(table, spark.createDataFrame(power, "site_id long, ts timestamp_ntz, pv_power_w_avg double"))
+    columns = ["month", "n_days", "n_rows", "mae", "forecast_kwh", "actual_kwh", "energy_bias"]
+    assert sorted(map(tuple, found.select(columns).collect())) == [
+        (dt.date(2025, 5, 1), 1, 1, 4000.0, 1.0, 2.0, -0.5), (dt.date(2025, 6, 1), 2, 2, 2000.0, 2.0, 2.0, 0.0),
+    ]
