@@ -3,9 +3,10 @@
 Word counts cover every training document. The most frequent words, a bounded
 number, are sent to all tasks; a document's other words are looked up by a
 join with the full count table, where no word is frequent enough to be a hot
-key. The recurrent model knows the very frequent words; any other word gets
-its probability from the model as a group, and its share of the group from the
-counts.
+key. The recurrent model is fitted to every training document too, by tasks
+whose weights are averaged after each pass. It knows the very frequent words;
+any other word gets its probability from the model as a group, and its share of
+the group from the counts.
 
 Odd input: a NULL or empty text is one end mark; rows that repeat a doc_id are
 scored one by one; without training documents every probability is that of
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.llm import recurrent
-from solarcast.llm.texts import annotate, sample_filter, slices
+from solarcast.llm.texts import annotate, slices
 from solarcast.plans.run import Run
 
 END = b""  # no word is empty
@@ -31,8 +32,12 @@ SMOOTHING = 0.1
 # Words whose counts are sent to every task, and words that the recurrent model knows.
 FREQUENT = 100_000
 KNOWN_TO_MODEL = 1500
-# Documents that the recurrent model is trained on, about.
-SAMPLE = 400
+# Passes over all training documents; the tasks' weights are averaged after each.
+PASSES = 3
+# Texts that a task fits side by side.
+LANES = 64
+# Tasks that average weights before the driver averages theirs.
+AVERAGING_TASKS = 8
 # Distinct words that a counting task holds before it passes them on.
 HELD_WORDS = 600_000
 
@@ -65,15 +70,55 @@ def _ids(text: str | None, index: dict[bytes, int], other: int) -> np.ndarray:
     return np.minimum(ids, other)
 
 
-def train(docs: DataFrame, frequent: list[bytes]) -> recurrent.Recurrent | None:
-    """The recurrent model, fitted to a bounded sample of ``docs``."""
-    texts = docs.filter(sample_filter(docs, "doc_id", SAMPLE)).select("doc_id", "text").toPandas()
-    if texts.empty:
-        return None
-    known = [END, *[w for w in frequent if w != END][:KNOWN_TO_MODEL]]
-    index = {w: i for i, w in enumerate(known)}
-    texts = texts.sort_values("doc_id", kind="stable")["text"]
-    return recurrent.train([_ids(t, index, len(known)) for t in texts], len(known) + 1)
+def _average(fits: Iterator[tuple[int, bytes]]) -> tuple[int, np.ndarray | None]:
+    """The mean of weights, each counted by the tokens it was fitted to, and all these tokens."""
+    tokens, total = 0, None
+    for n, weights in fits:
+        part = n * np.frombuffer(weights, "<f4").astype(np.float64)
+        tokens, total = tokens + n, part if total is None else total + part
+    return tokens, None if total is None else total / tokens
+
+
+def train(docs: DataFrame, known: list[bytes], counts: np.ndarray, run: Run) -> recurrent.Recurrent:
+    """The recurrent model, fitted to all of ``docs``.
+
+    ``known`` are its words, the end mark first; ``counts`` says how often each
+    occurs, and all others together. In each pass every task fits the shared
+    weights to its own documents. The driver holds a few sets of weights, at
+    any number of tasks.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = {w: i for i, w in enumerate(known)}
+        for part in slices(batches, 0):
+            ids = np.concatenate([_ids(t.as_py(), index, len(known)) for t in part.column(0)])
+            yield pa.RecordBatch.from_arrays([pa.array([ids.astype("<u2").tobytes()], pa.binary())], ["ids"])
+
+    encoded = run.save(docs.select("text").mapInArrow(encode, "ids binary"), "training_ids")
+    model = recurrent.new_model(counts)
+    row = lambda n, weights: pa.RecordBatch.from_arrays(
+        [pa.array([n], pa.int64()), pa.array([weights.astype("<f4").tobytes()], pa.binary())], ["n", "weights"])
+    for _ in range(PASSES):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        def fit(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            own = shared.value.with_vector(shared.value.to_vector())
+            fitter, n = recurrent.Fitter(own), 0
+            for ids in (i for batch in batches for i in batch.column(0)):
+                flat = np.frombuffer(ids.as_py(), "<u2").astype(np.int32)
+                fitter.fit(np.split(flat, np.flatnonzero(flat == 0)[:-1] + 1), LANES)
+                n += len(flat)
+            if n:
+                yield row(n, own.to_vector())
+
+        def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n, weights = _average((n.as_py(), w.as_py()) for batch in batches for n, w in zip(*batch.columns))
+            if n:
+                yield row(n, weights)
+
+        fits = encoded.mapInArrow(fit, "n long, weights binary").repartition(AVERAGING_TASKS)
+        model = model.with_vector(_average(fits.mapInArrow(average, "n long, weights binary").collect())[1])
+    return model
 
 
 def score(docs: DataFrame, training: DataFrame, run: Run, keep: list[str]) -> DataFrame:
@@ -84,16 +129,13 @@ def score(docs: DataFrame, training: DataFrame, run: Run, keep: list[str]) -> Da
     """
     counts = run.save(word_counts(training), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    # The end mark first, then by frequency.
+    top = counts.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(FREQUENT).toPandas()
     frequent, sizes = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
-    model = train(training, frequent)
-    # Frequent words in the model's order: the end mark first.
-    if END in frequent:
-        at = frequent.index(END)
-        frequent.insert(0, frequent.pop(at))
-        sizes = np.r_[sizes[at], np.delete(sizes, at)]
-    known = model.words - 1 if model else 0
-    outside = total - int(sizes[:known].sum()) + SMOOTHING * (distinct - known + 1)
+    known = min(len(frequent), KNOWN_TO_MODEL + 1)
+    others = total - int(sizes[:known].sum())
+    model = train(training, frequent[:known], np.r_[sizes[:known], others], run) if total else None
+    outside = others + SMOOTHING * (distinct - known + 1)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, np.log10(sizes + SMOOTHING), model))
 
     def setup():

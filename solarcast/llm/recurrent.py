@@ -32,15 +32,30 @@ class Recurrent:
     def class_of(self, tokens: np.ndarray) -> np.ndarray:
         return np.where(tokens == self.words - 1, self.classes - 1, tokens // CLASS_SIZE)
 
+    def to_vector(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
 
-def new_model(words: int, seed: int = 7) -> Recurrent:
-    draw, h = np.random.default_rng(seed), STATE
+    def with_vector(self, vector: np.ndarray) -> "Recurrent":
+        """A model of the same form with other weights."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        parts = np.split(vector.astype(np.float32), ends[:-1])
+        return Recurrent(self.words, {k: p.reshape(w.shape) for (k, w), p in zip(self.weights.items(), parts)})
+
+
+def new_model(counts: np.ndarray, seed: int = 7) -> Recurrent:
+    """A model to be fitted, that starts from how often each word occurs."""
+    words, draw, h = len(counts), np.random.default_rng(seed), STATE
     model = Recurrent(words, {})
     small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
     model.weights = {
         "input": small(words, 3 * h), "state": small(h, 3 * h), "class": small(h, model.classes),
-        "class_bias": np.zeros(model.classes, np.float32), "word": small(h, words), "word_bias": np.zeros(words, np.float32),
+        "word": small(h, words),
     }
+    counts = counts + 0.1
+    model.weights["word_bias"] = np.log(counts / counts.sum()).astype(np.float32)
+    of = np.bincount(model.class_of(np.arange(words)), counts, minlength=model.classes)
+    model.weights["class_bias"] = np.log(of / of.sum()).astype(np.float32)
     return model
 
 
@@ -145,19 +160,21 @@ def log_probabilities(model: Recurrent, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def train(texts: list[np.ndarray], words: int, epochs: int = 3, lanes: int = 32, window: int = 16, rate: float = 0.01) -> Recurrent:
-    """Fit by truncated backpropagation: gradients stop at a window's start, the state does not."""
-    model = new_model(words)
-    w = model.weights
-    flat, first, _, _, lane_start, sizes = _lay_out(texts, lanes)
-    counts = np.bincount(flat, minlength=words) + 0.1
-    w["word_bias"] += np.log(counts / counts.sum()).astype(np.float32)
-    of = np.bincount(model.class_of(np.arange(words)), counts, minlength=model.classes)
-    w["class_bias"] += np.log(of / of.sum()).astype(np.float32)
-    mean = {k: np.zeros_like(v) for k, v in w.items()}
-    square = {k: np.zeros_like(v) for k, v in w.items()}
-    n, updates = STATE, 0
-    for _ in range(epochs):
+class Fitter:
+    """Fits a model by truncated backpropagation, one batch of texts after the other.
+
+    Gradients stop at a window's start, the state does not.
+    """
+
+    def __init__(self, model: Recurrent):
+        self.model, self.updates = model, 0
+        self.mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self.square = {k: np.zeros_like(v) for k, v in model.weights.items()}
+
+    def fit(self, texts: list[np.ndarray], lanes: int = 32, window: int = 16, rate: float = 0.01) -> None:
+        """One pass over ``texts`` (none is empty)."""
+        model, w, n = self.model, self.model.weights, STATE
+        flat, first, _, _, lane_start, sizes = _lay_out(texts, lanes)
         h = np.zeros((len(sizes), n), np.float32)
         for at in range(0, int(sizes.max()), window):
             inside = at + np.arange(window)[:, None] < sizes
@@ -173,20 +190,35 @@ def train(texts: list[np.ndarray], words: int, epochs: int = 3, lanes: int = 32,
             _, dout = _output(model, np.concatenate(before), tokens.ravel(), inside.ravel().astype(np.float32), grads)
             dout = dout.reshape(window, len(sizes), n)
             dh = np.zeros_like(h)
+            d_input = np.empty((window, len(sizes), 3 * n), np.float32)
             for t in reversed(range(window)):
                 reset, keep, new, g_new = saved[t]
                 d_new = dh * (1 - keep) * (1 - new * new)
                 d_keep = dh * (before[t] - new) * keep * (1 - keep)
                 d_reset = d_new * g_new * reset * (1 - reset)
                 d_g = np.concatenate([d_reset, d_keep, d_new * reset], axis=1)
-                np.add.at(grads["input"], tokens[t], np.concatenate([d_reset, d_keep, d_new], axis=1))
+                d_input[t] = np.concatenate([d_reset, d_keep, d_new], axis=1)
                 grads["state"] += before[t].T @ d_g
                 dh = (dh * keep + d_g @ w["state"].T + dout[t]) * fresh[t][:, None]
-            updates += 1
-            scale = 1 / max(int(inside.sum()), 1)
-            for k, g in grads.items():
-                g = g * scale
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.001 * (g * g - square[k])
-                w[k] -= rate * (mean[k] / (1 - 0.9 ** updates)) / (np.sqrt(square[k] / (1 - 0.999 ** updates)) + 1e-6)
+            order = np.argsort(tokens.ravel(), kind="stable")
+            found, starts = np.unique(tokens.ravel()[order], return_index=True)
+            grads["input"][found] = np.add.reduceat(d_input.reshape(-1, 3 * n)[order], starts, axis=0)
+            self._update(grads, 1 / max(int(inside.sum()), 1), rate)
+
+    def _update(self, grads: dict[str, np.ndarray], scale: float, rate: float) -> None:
+        self.updates += 1
+        for k, g in grads.items():
+            g = g * np.float32(scale)
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.square[k] += 0.001 * (g * g - self.square[k])
+            step = self.mean[k] / (1 - 0.9 ** self.updates)
+            self.model.weights[k] -= rate * step / (np.sqrt(self.square[k] / (1 - 0.999 ** self.updates)) + 1e-6)
+
+
+def train(texts: list[np.ndarray], words: int, epochs: int = 3) -> Recurrent:
+    """A model fitted to ``texts`` in this process."""
+    model = new_model(np.bincount(np.concatenate(texts), minlength=words))
+    fitter = Fitter(model)
+    for _ in range(epochs):
+        fitter.fit(texts)
     return model

@@ -171,6 +171,17 @@ def test_language_model_scores(spark, docs, texts):
     assert language_model.score(docs, docs.limit(0), Run(spark, "t"), ["doc_id"]).count() == len(texts)
 
 
+def test_recurrent_model_learns_from_every_document(spark, monkeypatch):
+    average, fitted = language_model._average, []
+    n, mean = average([(1, np.float32([1, 4]).tobytes()), (3, np.float32([5, 0]).tobytes())])
+    assert n == 4 and mean.tolist() == [4, 1]
+    monkeypatch.setattr(language_model, "_average", lambda fits: fitted.append(average(fits)) or fitted[-1])
+    table = spark.range(3000).selectExpr("id AS doc_id", "concat('a b w', id) AS text").repartition(5)
+    found = language_model.score(table, table, Run(spark, "t"), ["doc_id"])
+    assert [n for n, _ in fitted] == [12_000] * language_model.PASSES  # three words and the end mark each
+    assert found.filter("score < base_score").count() == 0
+
+
 def test_recurrent_model_is_a_distribution_and_uses_its_state():
     texts = [np.array([1, 2] * 20 + [0]) if i % 2 else np.array([2, 1] * 20 + [0]) for i in range(200)]
     model = recurrent.train(texts, 90, epochs=6)
