@@ -62,7 +62,7 @@ class Coder:
     def _pieces(self, text: str) -> list[str] | None:
         """The pieces of a text that has only single spaces and line breaks between words."""
         words = text.split()
-        if not words or len(words) != text.count(" ") + text.count("\n") + 1:
+        if not words or text.replace("\n", " ") != " ".join(words):
             return None
         if not self.spaced:
             return words

@@ -195,7 +195,8 @@ def test_recurrent_model_is_a_distribution_and_uses_its_state():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_encoding_equals_the_tokenizer(texts, name):
     coder = Coder(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    odd = ["a  b", " a", "a ", "a\n\nb", "a \n b\n", "it's 3 x", "<|endoftext|> b", "a\x1eb", "É́ İ", "\n", "x\ny, Y"]
+    odd = ["a  b", " a", "a ", "a\n\nb", "a \n b\n", "it's 3 x", "<|endoftext|> b", "a\x1eb", "É́ İ", "\n", "x\ny, Y",
+           "Hello. \u00a0World", "a \tb", "a\tb \nc", "a\n\nb\u00a0c d", "a \x1cb", "a\x1f b"]
     for text, ids in zip([*texts, *odd], coder.encode([*texts, *odd])):
         assert np.frombuffer(ids, "<u4").tolist() == coder.tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
