@@ -205,7 +205,8 @@ class Pseudonymiser:
         return PATTERN.sub(swap, text), found
 
 
-_HINT = re.compile(r"@|[0-9][0-9 ().-]{4,}[0-9]")
+# Every value that PATTERN finds holds a match of this; most texts hold none.
+_HINT = re.compile(r"@|[0-9][0-9 ()./-]{4,}[0-9]|[A-Z]{2}[0-9]{2}[ ]?[A-Z0-9]{4}")
 
 
 def pseudonymise(docs: DataFrame, key: str, keep: list[str] | None = None) -> DataFrame:

@@ -149,6 +149,17 @@ def test_pseudonyms_keep_format_and_link_equal_values(docs):
     assert made.columns == docs.columns and made.count() == docs.count()
 
 
+def test_every_kind_of_value_is_replaced_in_a_text_of_its_own(spark):
+    values = ["4111111111111111", "415-555-0137", "+46 70 123 45 67", "1.2.3.4", "2024-02-29", "03/14/2024", "1/2/2024", "31.12.1999",
+              "a@example.com", "123-45-6789", "GB82 WEST 1234 5698 7654 32", "LU46001ABCDEFGHIJKLM"]
+    table = spark.createDataFrame([(i, f"x {v} y") for i, v in enumerate(values)], "doc_id long, text string")
+    found = _by_id(pseudonyms.pseudonymise(table, "test"))
+    replace = pseudonyms.Pseudonymiser(b"test")
+    for i, value in enumerate(values):
+        text, spans = replace(f"x {value} y")
+        assert (found[i]["text"], len(found[i]["spans"])) == (text, 1) and len(spans) == 1, value
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(1)
     rows = [(i, _sentence(draw, 40, "aeiourst" if i % 2 else "bdgkmnzu"), "xx" if i % 2 else "yy") for i in range(120)]
