@@ -105,11 +105,15 @@ def near_duplicates(docs: DataFrame, run: Run, shingle: int = 3, max_bits: int =
 
 
 def drop_near_duplicates(docs: DataFrame, run: Run, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id.
+    """One row of each group of near-duplicates: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are one document, of which one row stays. Rows
-    without a doc_id cannot be named as duplicates and all stay.
+    Rows are told apart by doc_id and text, so different texts under one doc_id
+    are judged one by one. A row without a doc_id stays only where no row of its
+    group has one.
     """
-    first = near_duplicates(docs, run, shingle, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), run, shingle, max_bits)
+    first = found.filter("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    # Exact repeats go first, so that no key is frequent in the join.
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(first, "key", "left_semi").select("row.*")

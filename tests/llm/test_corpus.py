@@ -88,6 +88,10 @@ def test_simhash_groups_equal_brute_force(spark, docs, texts):
     kept = simhash.drop_near_duplicates(docs.unionByName(docs.limit(5)), Run(spark, "t"))
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
     assert simhash.near_duplicates(docs.limit(0), Run(spark, "t")).count() == 0
+    # Different texts under one doc_id both stay; copies without a doc_id are dropped like any other.
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), Run(spark, "t")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[1], rows[4], rows[6]], key=str)
 
 
 @pytest.mark.parametrize("bits", [0, 2, 3, 5])
