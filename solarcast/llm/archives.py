@@ -7,7 +7,7 @@ from its archive and place, the same time in WARC's notation, a matching type
 and a payload digest. Of records with equal payloads one keeps the payload;
 the others become revisits that refer to it.
 
-Odd input: a NULL or empty archive has no record; bytes after the last whole
+Odd input: archives may share a key or have none, and may be repeated; a NULL or empty archive has no record; bytes after the last whole
 record are ignored; records that are not HTTP become ``resource`` records.
 """
 
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarcast.llm.shared_files import read_file, write_file
@@ -72,30 +72,31 @@ def split_http(block: bytes) -> tuple[bytes | None, bytes]:
     return head + mark, payload
 
 
-def record_id(key: int, n: int) -> str:
-    return f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'arc:{key}/{n}')}"
+def record_id(key: int | None, digest: str, copy: int, n: int) -> str:
+    """The identifier of record ``n`` in an archive; equal archives under one key differ in ``copy``."""
+    return f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'arc:{key}/{digest}/{copy}/{n}')}"
 
 
-def warc_record(record: dict, key: int, n: int, refers_to: tuple[int, int] | None) -> bytes:
-    """One WARC record; with ``refers_to`` (key, place) a revisit without the payload."""
+def warc_record(record: dict, key: int | None, own_id: str, refers_to: str | None) -> bytes:
+    """One WARC record; with ``refers_to``, another record's identifier, a revisit without the payload."""
     head, payload = split_http(record["block"])
     kind = "revisit" if refers_to else "resource" if head is None else "response"
     d = record["date"].ljust(14, "0")
     fields = {
         "WARC-Type": kind,
-        "WARC-Record-ID": f"<{record_id(key, n)}>",
+        "WARC-Record-ID": f"<{own_id}>",
         "WARC-Date": f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z",
         "WARC-Target-URI": record["url"],
         "WARC-IP-Address": record["ip"],
         "WARC-Payload-Digest": "sha1:" + b32encode(hashlib.sha1(payload).digest()).decode(),
         "Content-Type": record["mime"] if head is None else "application/http; msgtype=response",
         # Extension fields: where the record came from, and its full payload's size.
-        "X-Source-Archive": str(key),
+        **({} if key is None else {"X-Source-Archive": str(key)}),
         "X-Payload-Length": str(len(payload)),
     }
     body = record["block"]
     if refers_to:
-        fields["WARC-Refers-To"] = f"<{record_id(*refers_to)}>"
+        fields["WARC-Refers-To"] = f"<{refers_to}>"
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         body = head or b""
     fields["Content-Length"] = str(len(body))
@@ -117,25 +118,31 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def convert(arcs: DataFrame, run: Run) -> DataFrame:
-    """Write the archives in ``arcs`` (``key`` long, ``arc`` binary) as WARC files; returns their ``path``."""
+    """Write the archives in ``arcs`` (``key`` long, ``arc`` binary) as WARC files; returns their ``path``.
+
+    An archive is known by its key and content. Of equal archives under one key
+    only the first can keep a payload that occurs more than once.
+    """
+    arcs = arcs.select(F.struct("key", F.md5("arc").alias("md5")).alias("id"), "arc")
+    id_type = pa.struct([("key", pa.int64()), ("md5", pa.string())])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, arc in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for own, arc in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for n, record in enumerate(arc_records(arc.as_py())):
                     payload = split_http(record["block"])[1]
                     if len(payload) >= MIN_REVISIT:
-                        rows.append((key, n, hashlib.sha1(payload).digest()))
+                        rows.append((own, n, hashlib.sha1(payload).digest()))
             columns = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()))], ["key", "n", "digest"])
+                [pa.array(c, t) for c, t in zip(columns, (id_type, pa.int32(), pa.binary()))], ["id", "n", "digest"])
 
-    seen = run.save(arcs.select("key", "arc").mapInArrow(digests, "key long, n int, digest binary"), "digests")
-    place = F.struct("key", "n")
+    seen = run.save(arcs.mapInArrow(digests, "id struct<key: long, md5: string>, n int, digest binary"), "digests")
+    place = F.struct("id.key", "id.md5", "n")
     kept = seen.groupBy("digest").agg(F.max(place).alias("kept"), F.count("*").alias("copies")).filter("copies > 1")
-    revisits = seen.join(kept, "digest").filter(place != F.col("kept")).groupBy("key").agg(
-        F.map_from_entries(F.collect_list(F.struct("n", "kept"))).alias("revisits")
+    revisits = seen.join(kept, "digest").groupBy("id").agg(
+        F.map_from_entries(F.collect_set(F.struct("n", "kept"))).alias("revisits")
     )
     folder = run.table_path("warc")
 
@@ -148,10 +155,12 @@ def convert(arcs: DataFrame, run: Run) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
 
         for batch in batches:
-            for key, arc, again in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                again = {n: (to["key"], to["n"]) for n, to in again or ()}
+            for own, copy, arc, again in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), batch.column(3).to_pylist()):
+                again = {n: record_id(to["key"], to["md5"], 1, to["n"]) for n, to in again or ()}
                 for n, record in enumerate(arc_records(arc.as_py())):
-                    held.append(gzip.compress(warc_record(record, key, n, again.get(n)), 1, mtime=0))
+                    own_id = record_id(own["key"], own["md5"], copy, n)
+                    refers_to = again.get(n) if again.get(n) != own_id else None
+                    held.append(gzip.compress(warc_record(record, own["key"], own_id, refers_to), 1, mtime=0))
                     size += len(held[-1])
                     if size >= FILE_BYTES:
                         yield close()
@@ -160,7 +169,8 @@ def convert(arcs: DataFrame, run: Run) -> DataFrame:
             yield close()
 
     # A merge join at every size: its memory does not depend on how many pages repeat.
-    joined = arcs.select("key", "arc").join(revisits.hint("merge"), "key", "left")
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("id")).alias("copy")
+    joined = arcs.select("id", copy, "arc").join(revisits.hint("merge"), "id", "left")
     return run.save(joined.mapInArrow(write, "path string"), "files")
 
 
@@ -178,7 +188,8 @@ def read_warc(files: DataFrame) -> DataFrame:
                 digest = b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
                 if fields["WARC-Type"] != "revisit" and hashlib.sha1(split_http(body)[1]).hexdigest() != digest:
                     raise ValueError(f"{path}: damaged payload in {fields['WARC-Record-ID']}")
-                rows.append((fields["WARC-Record-ID"], int(fields["X-Source-Archive"]), fields["WARC-Type"], fields["WARC-Target-URI"],
+                key = fields.get("X-Source-Archive")
+                rows.append((fields["WARC-Record-ID"], key and int(key), fields["WARC-Type"], fields["WARC-Target-URI"],
                              int(fields["X-Payload-Length"]), digest, fields.get("WARC-Refers-To")))
             types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)

@@ -293,3 +293,9 @@ def test_arc_archives_become_warc(spark):
     revisit = next(r for r in records if r["record_type"] == "revisit")
     assert by_id[revisit["refers_to_id"]]["source"] == 2
     assert revisit["payload_digest"] == hashlib.sha1(b"<p>x</p>" * 200).hexdigest()
+    # Repeated archives, other content under the same key, and archives without a key.
+    rows = [(1, arc(1, page)), (1, arc(1, page)), (1, arc(2, page)), (3, arc(2, page)), (3, arc(2, page)), (None, arc(1, page)), (None, arc(1, page))]
+    records = archives.read_warc(archives.convert(spark.createDataFrame(rows, "key long, arc binary"), Run(spark, "t"))).collect()
+    assert Counter(r["source"] for r in records) == {1: 3, 3: 2, None: 2} and len({r["record_id"] for r in records}) == 7
+    (kept,) = [r for r in records if r["record_type"] == "response"]
+    assert kept["source"] == 3 and {r["refers_to_id"] for r in records if r is not kept} == {kept["record_id"]}
