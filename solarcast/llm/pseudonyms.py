@@ -40,6 +40,17 @@ PATTERN = re.compile(
     re.VERBOSE,
 )
 
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+        22: "BG BH DE GB GE IE ME RS", 23: "AE GI IL", 24: "AD CZ ES MD PK RO SA SE SK TN", 25: "PT",
+        26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ CY DO GT HU LB PL", 29: "BR PS QA UA", 30: "JO KW MU", 31: "MT",
+    }.items()
+    for country in countries.split()
+}
+
 
 class Permutation:
     """Keyed permutations of ``range(size)``, one for each ``tweak``."""
@@ -82,6 +93,11 @@ def luhn_digit(body: str) -> str:
     return str(-total % 10)
 
 
+def _iban_remainder(compact: str) -> int:
+    """One for a valid account number."""
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97
+
+
 class Pseudonymiser:
     """Replaces the personal data in texts, with the permutations of one key."""
 
@@ -121,14 +137,21 @@ class Pseudonymiser:
         return _refill(text, body + luhn_digit(body))
 
     def iban(self, text: str) -> str | None:
-        compact = text.replace(" ", "")
-        check = lambda s: int("".join(str(int(c, 36)) for c in s[4:] + s[:4])) % 97
-        if not 15 <= len(compact) <= 34 or check(compact) != 1:
-            return None
+        """The pseudonym of the number that ``text`` starts with; words after the number are left out."""
+        ends = [m.start() for m in re.finditer(" |$", text)]
+        usual = IBAN_LENGTHS.get(text[:2])
+        # A number of its country's length comes first, then the longest.
+        for end in sorted(ends, key=lambda e: (len(text[:e].replace(" ", "")) != usual, -e)):
+            compact = text[:end].replace(" ", "")
+            if 15 <= len(compact) <= 34 and _iban_remainder(compact) == 1:
+                return self._iban(text[:end], compact)
+        return None
+
+    def _iban(self, text: str, compact: str) -> str:
         account = compact[4:]
         digits = "".join(c for c in account if c.isdigit())
         account = _refill(account, self._digits(digits, "iban" + compact[:2])) if digits else account
-        control = 98 - check(compact[:2] + "00" + account)
+        control = 98 - _iban_remainder(compact[:2] + "00" + account)
         rest = iter(f"{compact[:2]}{control:02d}{account}")
         return "".join(c if c == " " else next(rest) for c in text)
 
@@ -193,16 +216,19 @@ class Pseudonymiser:
         if text is None:
             return None, []
         found: list[tuple[str, int, int]] = []
-
-        def swap(match: re.Match) -> str:
-            kind = match.lastgroup
-            made = getattr(self, kind)(match[kind])
+        out, at, done = [], 0, 0
+        while match := PATTERN.search(text, at):
+            kind, start, at = match.lastgroup, match.start(), match.end()
+            made = getattr(self, kind)(match[0])
             if made is None:
-                return match[0]
-            found.append((kind, match.start(kind), match.end(kind)))
-            return made
-
-        return PATTERN.sub(swap, text), found
+                continue
+            if kind == "iban":
+                # What follows the number may hold another value. Its pseudonym is as long as the number.
+                at = start + len(made)
+            out += [text[done:start], made]
+            found.append((kind, start, at))
+            done = at
+        return "".join([*out, text[done:]]), found
 
 
 # Every value that PATTERN finds holds a match of this; most texts hold none.

@@ -153,6 +153,17 @@ def test_pseudonyms_keep_format_and_link_equal_values(docs):
     assert made.columns == docs.columns and made.count() == docs.count()
 
 
+def test_account_numbers_end_before_the_next_word():
+    replace = pseudonyms.Pseudonymiser(b"test")
+    for number in ["ES9121000418450200051332", "ES91 2100 0418 4502 0005 1332", "BE68539007547034", "GB82 WEST 1234 5698 7654 32"]:
+        alone = replace(number)[0]
+        assert alone != number
+        for rest in [" EUR", " 100", " EURO NOW", " SEPA"]:
+            assert replace(number + rest) == (alone + rest, [("iban", 0, len(number))])
+        text, found = replace(f"{number} 4111 1111 1111 1111")
+        assert text.startswith(alone + " ") and [kind for kind, _, _ in found] == ["iban", "card"]
+
+
 def test_every_kind_of_value_is_replaced_in_a_text_of_its_own(spark):
     values = ["4111111111111111", "415-555-0137", "+46 70 123 45 67", "1.2.3.4", "2024-02-29", "03/14/2024", "1/2/2024", "31.12.1999",
               "a@example.com", "123-45-6789", "GB82 WEST 1234 5698 7654 32", "LU46001ABCDEFGHIJKLM"]
