@@ -65,17 +65,17 @@ def cluster(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def train(labelled: DataFrame) -> dict | None:
     """Centroids per language from the ``text`` and ``lang`` columns of ``labelled``.
 
-    About SAMPLE_PER_LANGUAGE texts of each language are used, chosen by a hash
-    of the text. Each language is clustered in a task of its own; the driver
+    About SAMPLE_PER_LANGUAGE different texts of each language are used, chosen
+    by a hash of the text; copies count once. Each language is clustered in a task of its own; the driver
     receives only trigram weights and centroids.
     """
-    labelled = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count()
+    labelled = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     shares = {r["lang"]: min(1.0, SAMPLE_PER_LANGUAGE / r["count"]) for r in sizes.collect()}
     if not shares:
         return None
     share = F.element_at(F.create_map(*[F.lit(v) for pair in shares.items() for v in pair]), F.col("lang"))
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).filter(F.col("text").rlike(r"\p{L}"))
+    drawn = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
 
     def setup():
         return lambda texts: [[np.minimum(trigram_counts(t.as_py()), 65535).astype("<u2").tobytes() for t in texts]]

@@ -185,6 +185,19 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in language.predict(table, language.train(table.limit(0))).collect()} == {"und"}
 
 
+def test_languages_made_of_copies_are_learned(spark):
+    draw = random.Random(2)
+    few = [_sentence(draw, 40, "aeiourst") for _ in range(3)]
+    many = [_sentence(draw, 40, "bdgkmnzu") for _ in range(60)]
+    rows = [(few[i % 3], "xx") for i in range(30_000)] + [(t, "yy") for t in many]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = language.train(table)
+    assert model["lang"].tolist().count("xx") == 3 and "yy" in model["lang"]
+    # Every one of the few texts is a centroid of its own.
+    found = language.predict(table.distinct(), model).filter("lang = 'xx'").collect()
+    assert all(r["lang_pred"] == "xx" and r["score"] > 0.999 for r in found)
+
+
 def test_language_model_scores(spark, docs, texts):
     found = _by_id(language_model.score(docs, docs.filter("doc_id % 5 > 0"), Run(spark, "t"), ["doc_id"]))
     words = {i: language_model.words_of(t) for i, t in enumerate(texts)}
