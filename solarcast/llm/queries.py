@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarcast.llm import decontamination, language, language_model, packing, pseudonyms, quality, secret_scan, simhash
+from solarcast.llm import (alignment, decontamination, language, language_model, lattice, packing, pseudonyms, quality,
+                           secret_scan, simhash, whitening)
 from solarcast.llm.texts import crc_remainder, read_table
 from solarcast.llm.token_files import read_token_files, write_token_files
 from solarcast.plans.run import Run
@@ -106,3 +107,40 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the 32 directions in which embeddings vary most, each with variance one."""
+    ship_package(spark)
+    levels = whitening.fixed_point(read_table(spark, tables_dir, "embeddings"), "embedding", 64, 1_000_000, ["vec_id"])
+    levels = whitening.usual_length(levels, Run(spark, "whitening"))
+    model = whitening.fit(levels, 32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    share = F.lit([float(v / model.total_variance) for v in model.variances])
+    rows = whitening.whiten(levels, model, ["vec_id"]).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        share[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's near-duplicates with the same label: how many, and the first of their group."""
+    ship_package(spark)
+    rows = read_table(spark, tables_dir, "embeddings")
+    found = lattice.near_duplicates(rows, Run(spark, "linked_embeddings"), "vec_id", "embedding", "label", 0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond, and how common these links are."""
+    ship_package(spark)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    run = Run(spark, "aligned_tokens")
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = run.save(alignment.align(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", ["doc_id"]), "aligned")
+    counts = run.save(alignment.pair_counts(aligned), "pair_counts")
+    counts = run.save(alignment.with_best(counts), "pairs")
+    keep = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+    found = alignment.score_links(aligned, counts, run, keep)
+    return found.select(*keep[:-1], "n_best", "count_sum", keep[-1])
