@@ -33,6 +33,12 @@ def shift_day(day, days: int) -> _dt.date:
     return to_date_value(day) + _dt.timedelta(days=days)
 
 
+def days_between(first_day, last_day) -> list[_dt.date]:
+    """Every date from ``first_day`` to ``last_day``, both included."""
+    first = to_date_value(first_day)
+    return [first + _dt.timedelta(days=i) for i in range((to_date_value(last_day) - first).days + 1)]
+
+
 def day_lit(day) -> Column:
     """A DATE literal (a DATE column is returned as it is)."""
     if isinstance(day, Column):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from solarcast.functions.solar import slot_energy_kwh, sum_or_zero
 from solarcast.functions.time import day_of, on_quarter_grid, seconds_between, ts_lit
+from solarcast.operators.versions import known_at, versions
 
 READING_COLUMNS = ("site_id", "inverter_id", "ts", "pv_power_w_avg", "is_daylight", "recorded_at")
 SLOT_KEY = ("inverter_id", "ts")
@@ -99,6 +100,21 @@ def readings_as_of(accepted: DataFrame, cutoff) -> DataFrame:
     return latest_writes(accepted.filter(F.col("recorded_at") <= ts_lit(cutoff)))
 
 
+def reading_versions(accepted: DataFrame) -> DataFrame:
+    """Every value that a slot ever had, with the time span in which it was current."""
+    return versions(accepted.select(*READING_COLUMNS), SLOT_KEY, "recorded_at", _latest_first())
+
+
+def site_power_at(changes: DataFrame, moments) -> DataFrame:
+    """Site power per quarter-hour as known at each of ``moments``: an array ``powers`` in their order.
+
+    ``changes`` are the reading versions. All moments are summed side by side,
+    so the log is aggregated once however many there are.
+    """
+    sums = [F.sum(F.when(known_at(ts_lit(m)), F.col("pv_power_w_avg"))) for m in moments]
+    return changes.groupBy("site_id", "ts").agg(F.array(*sums).alias("powers"))
+
+
 def site_quarter_power(current: DataFrame) -> DataFrame:
     """Site power per quarter-hour: the sum of its inverters' current values.
 

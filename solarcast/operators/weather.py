@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from solarcast.functions.text import symbol_key
 from solarcast.functions.time import day_of, parse_hour_text, ts_lit
+from solarcast.operators.versions import versions
 
 MEASURES = (
     "weather_cloud_pct",
@@ -74,6 +75,17 @@ def issue_as_of(weather: DataFrame, codes: DataFrame, cutoff) -> DataFrame:
     return latest_issue(weather.filter(F.col("issued_at") <= ts_lit(cutoff)), codes)
 
 
+def issue_versions(weather: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per site and hour its forecast issues, ``issues``, each with the time span in which it was the latest.
+
+    An hour is issued a few times at most, so the lists stay short.
+    """
+    parsed = with_parsed_hour(weather).filter(F.col("parsed_hour").isNotNull())
+    dated = with_condition_code(versions(parsed, ["site_id", "parsed_hour"], "issued_at", _latest_issue_first()), codes)
+    issue = F.struct("known_from", "known_until", *MEASURES, "weather_condition_text")
+    return dated.groupBy("site_id", F.col("parsed_hour").alias("hour_ts")).agg(F.collect_list(issue).alias("issues"))
+
+
 def revision_spread(weather: DataFrame) -> DataFrame:
     """Per site and day: how much reissues changed cloud cover from the first issue.
 

@@ -10,6 +10,7 @@ from solarcast.functions.solar import slot_energy_kwh
 from solarcast.functions.time import day_of, midnight
 from solarcast.operators import battery
 from solarcast.operators import energy as en
+from solarcast.operators import neighbours as nb
 from solarcast.plans.inputs import accepted_readings, current_readings, feature_view, site_power, table
 
 
@@ -33,6 +34,17 @@ def capacity_factor(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_
     return en.capacity_factor(actual_daily_energy(spark, tables_dir), table(spark, tables_dir, "sites"), as_of)
 
 
+def site_vs_neighbours(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE, count: int = 5) -> DataFrame:
+    """Sites whose daily yield falls well below that of the ``count`` nearest sites.
+
+    Yield is compared as capacity factor, among sites with a known capacity.
+    This also finds faults at sites with a single inverter.
+    """
+    sites = table(spark, tables_dir, "sites").filter(F.col("capacity_kw") > 0)
+    factors = capacity_factor(spark, tables_dir, as_of).filter(F.col("capacity_factor").isNotNull())
+    return nb.compare_with_neighbours(factors, nb.nearest_sites(sites, count))
+
+
 def peak_quarter(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_DATE) -> DataFrame:
     """Per site and past day: the quarter-hour of highest measured power."""
     return en.peak_quarter(site_power(spark, tables_dir), as_of)

@@ -15,8 +15,8 @@ from solarcast.constants import (
     TARGET,
 )
 from solarcast.functions.solar import slot_energy_kwh
-from solarcast.functions.time import clock_window, day_of, midnight, on_day_rows, to_date_value
-from solarcast.plans.backtest import rolling_forecasts
+from solarcast.functions.time import clock_window, day_of, days_between, midnight, on_day_rows, to_date_value
+from solarcast.plans.backtest import rolling_forecasts, rows_of_days
 from solarcast.plans.features import materialized_view
 from solarcast.plans.forecast import forecast_day, forecast_rows, report_from_forecast
 from solarcast.plans.inputs import feature_view
@@ -70,9 +70,9 @@ def dated_report_sink(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHO
     forecast = run.save(forecast_rows(view, models, day, SITE_KEYS), "forecast")
     prediction = rs.report_rows(report_from_forecast(forecast, view, day), KIND_PREDICTION, day)
     store = run.table_path("reports")
-    rs.write_reports(prediction, store)
-    rs.write_reports(rs.report_rows(outcome_rows(view, as_of), KIND_OUTCOME, as_of), store)
-    rs.write_reports(prediction, store)
+    rs.write_reports(prediction, store, [(KIND_PREDICTION, day)])
+    rs.write_reports(rs.report_rows(outcome_rows(view, as_of), KIND_OUTCOME, as_of), store, [(KIND_OUTCOME, to_date_value(as_of))])
+    rs.write_reports(prediction, store, [(KIND_PREDICTION, day)])
     return rs.read_store(spark, store)
 
 
@@ -107,13 +107,15 @@ def actuals_backfill(spark: SparkSession, tables_dir: str, first_day: str = SPAN
                      out_path: str | None = None) -> DataFrame:
     """Publish the Utfall report of every day from ``first_day`` to ``last_day`` in one job.
 
-    A single dynamic-overwrite write replaces exactly those days' partitions.
+    A single dynamic-overwrite write replaces exactly those days' partitions;
+    a day that has lost all its rows becomes an empty report.
     """
     run = Run(spark, "actuals_backfill", out_path)
     view = materialized_view(spark, tables_dir, run)
     rows = backfill_rows(view, first_day, last_day)
     store = store_path or run.table_path("reports")
-    rs.write_reports(rs.report_rows(rows, KIND_OUTCOME, date_col="report_date"), store)
+    days = [(KIND_OUTCOME, day) for day in days_between(first_day, last_day)]
+    rs.write_reports(rs.report_rows(rows, KIND_OUTCOME, date_col="report_date"), store, days)
     stored = rs.read_store(spark, store).filter(F.col("kind") == KIND_OUTCOME)
     return stored.select(
         "report_date", "site_id", "ts", "pv_power_w_avg", "weather_cloud_pct", "sun_elevation_deg", "is_daylight"
@@ -153,10 +155,9 @@ def forecast_vs_actual_store(spark: SparkSession, tables_dir: str, first_target:
     view = materialized_view(spark, tables_dir, run)
     store = run.table_path("reports")
     forecasts = run.save(rolling_forecasts(view, first_target, last_target, run), "forecasts")
-    reports = report_from_forecast(forecasts, view).withColumn("target_day", day_of("ts"))
-    rs.write_reports(rs.report_rows(reports, KIND_PREDICTION, date_col="target_day"), store)
-    rs.write_reports(
-        rs.report_rows(backfill_rows(view, SPAN_START, SNAPSHOT_DATE), KIND_OUTCOME, date_col="report_date"),
-        store,
-    )
+    days = days_between(first_target, last_target)
+    reports = report_from_forecast(forecasts, rows_of_days(view, first_target, last_target)).withColumn("target_day", day_of("ts"))
+    rs.write_reports(rs.report_rows(reports, KIND_PREDICTION, date_col="target_day"), store, [(KIND_PREDICTION, d) for d in days])
+    outcomes = backfill_rows(view, SPAN_START, SNAPSHOT_DATE)
+    rs.write_reports(rs.report_rows(outcomes, KIND_OUTCOME, date_col="report_date"), store)
     return compare_store(rs.read_store(spark, store))

@@ -54,11 +54,12 @@ def write_reports(rows: DataFrame, store_path: str, reports: Sequence[tuple] = (
     pair without a row becomes an empty report instead of keeping its old rows.
     """
     spark = rows.sparkSession
-    for kind, date in reports:
-        folder = f"{store_path}/kind={kind}/report_date={date}"
-        mine = rows.filter((F.col("kind") == kind) & (F.col("report_date") == day_lit(date)))
-        if paths.exists(spark, folder) and mine.isEmpty():
-            mine.drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(folder)
+    stored = [(kind, str(date)) for kind, date in reports if paths.exists(spark, f"{store_path}/kind={kind}/report_date={date}")]
+    if stored:
+        filled = {(r.kind, str(r.report_date)) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
+        for kind, date in set(stored) - filled:
+            empty = spark.createDataFrame([], STORE_SCHEMA).drop(*PARTITION_COLUMNS)
+            empty.write.mode("overwrite").parquet(f"{store_path}/kind={kind}/report_date={date}")
     (
         rows.select(*STORE_SCHEMA.fieldNames())
         .hint("rebalance", *PARTITION_COLUMNS)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solarcast.functions.time import to_date_value
 from solarcast.sources.schemas import FEATURE_VIEW, TABLE_SCHEMAS
 
 
@@ -38,25 +40,39 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*cols, *extras)
 
 
-def read_feature_view_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: Mapping[str, str],
-    ts_ranges: Iterable[tuple[str, str]] | None = None,
-) -> DataFrame:
+def ts_predicates(first_day, last_day, parts: int) -> list[str]:
+    """SQL conditions on ``ts`` that split a table into ``parts``; every row meets exactly one.
+
+    The days from ``first_day`` to ``last_day`` are dealt out evenly. The first
+    part also takes all earlier rows and those without ``ts``, the last one all later rows.
+    """
+    start, end = to_date_value(first_day), to_date_value(last_day) + dt.timedelta(days=1)
+    seconds = int((end - start).total_seconds())
+    if parts < 1 or seconds <= 0:
+        raise ValueError("parts must be positive and the days in order")
+    midnight = dt.datetime.combine(start, dt.time())
+    cuts = [str(midnight + dt.timedelta(seconds=seconds * i // parts)) for i in range(1, parts)]
+    if not cuts:
+        return ["1 = 1"]
+    return [
+        f"ts < '{cuts[0]}' OR ts IS NULL",
+        *[f"ts >= '{low}' AND ts < '{high}'" for low, high in zip(cuts, cuts[1:])],
+        f"ts >= '{cuts[-1]}'",
+    ]
+
+
+def read_feature_view_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str],
+                           first_day=None, last_day=None, parts: int = 1) -> DataFrame:
     """Read a quarter-hour feature view from a database over JDBC.
 
-    ``ts_ranges`` gives one ``[start, end)`` text range of ``ts`` per read
-    partition, so the scan runs in parallel and every predicate reaches the
-    database. Without it the view is read by one task. Timestamps are read
-    without a zone. The result is cast to the feature-table schema.
+    ``parts`` tasks each read a range of ``ts`` that the database itself
+    selects. ``first_day`` and ``last_day`` say where most rows lie and only
+    even out the ranges: rows outside, and rows without ``ts``, are read too.
+    Timestamps are read without a zone. The result is cast to the feature-table schema.
     """
-    props = dict(properties)
-    props.setdefault("preferTimestampNTZ", "true")
-    if ts_ranges is not None:
-        predicates = [f"ts >= '{lo}' AND ts < '{hi}'" for lo, hi in ts_ranges]
-        df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    props = {"preferTimestampNTZ": "true", **properties}
+    if parts > 1:
+        df = spark.read.jdbc(url, table, predicates=ts_predicates(first_day, last_day, parts), properties=props)
     else:
         df = spark.read.jdbc(url, table, properties=props)
     return conform(df, FEATURE_VIEW)

@@ -18,6 +18,8 @@ it arrives, and an older write arriving after a newer one changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +54,17 @@ def reading_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
     return reader.parquet(source_dir)
 
 
-def _replace_days(spark: SparkSession, totals: DataFrame, path: str) -> None:
+# Totals by name, from the current readings of whole days.
+TOTALS = {
+    "hourly": lambda current: en.hourly_energy(rd.site_quarter_power(current)),
+    "daily": lambda current: en.daily_energy(rd.site_quarter_power(current)),
+}
+
+
+def _replace_days(totals: DataFrame, path: str) -> None:
     (
         totals.withColumn("day", F.col("day") if "day" in totals.columns else F.col("hour_start").cast("date"))
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -66,14 +76,17 @@ class ReadingsSink:
     """The ``foreachBatch`` function maintaining the tables below ``run``.
 
     ``late_after`` routes rows written too long after their slot to a side
-    output; ``totals`` names the derived table kept up to date ('hourly',
-    'daily' or None).
+    output; ``totals`` names the derived table kept up to date (None: none).
+    ``derive`` makes it from the current readings of the days that changed; it
+    must return a row for each of these days, or its old rows stay.
     """
 
-    def __init__(self, run: Run, late_after: str | None = None, totals: str | None = None):
+    def __init__(self, run: Run, late_after: str | None = None, totals: str | None = None,
+                 derive: Callable[[DataFrame], DataFrame] | None = None):
         self.run = run
         self.late_after = late_after
         self.totals = totals
+        self.derive = derive or TOTALS.get(totals)
         self.staged: list[str] = []  # staging folders made by this object
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,12 +117,7 @@ class ReadingsSink:
             days = staged.select("day").distinct()
             current = spark.read.schema(CURRENT_TABLE_SCHEMA).parquet(run.table_path("current_readings"))
             touched = current.join(days, "day", "left_semi").drop("day")
-            power = rd.site_quarter_power(touched)
-            if self.totals == "hourly":
-                out = en.hourly_energy(power)
-            else:
-                out = en.daily_energy(power)
-            _replace_days(spark, out, run.table_path(self.totals))
+            _replace_days(self.derive(touched), run.table_path(self.totals))
 
 
 def run_stream(spark: SparkSession, stream: DataFrame, run: Run, sink: ReadingsSink) -> None:
