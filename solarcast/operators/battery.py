@@ -96,3 +96,28 @@ def size_study(quarters: DataFrame, sizes: Sequence[float]) -> DataFrame:
         "site_id", "battery_kwh", "n_days", "plain_value_sek",
         (F.col("plain_value_sek") + F.col("gain_sek")).alias("value_sek"), "gain_sek",
     )
+
+
+def follow_plan(plan: DataFrame, battery_kwh: float, keys: Sequence[str]) -> DataFrame:
+    """What a battery really stores and releases when a plan meets other energy than it was made for.
+
+    ``plan`` has per quarter ``planned_store_kwh`` and ``planned_release_kwh``,
+    the real ``energy_kwh``, and ``price_sek_kwh``. A quarter stores what the plan
+    says as far as there is energy and room, and releases as far as there is
+    content. Nothing happens in quarters without energy or price. Each level
+    depends on the one before, so a day's at most 96 quarters are stepped through in order.
+    """
+    fields = ("ts", "energy_kwh", "price_sek_kwh", "planned_store_kwh", "planned_release_kwh")
+    days = plan.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_quarters"))
+    done = ", ".join(f"{c}: {'timestamp_ntz' if c == 'ts' else 'double'}" for c in (*fields, "stored_kwh", "released_kwh", "level_kwh"))
+    start = F.struct(F.lit(0.0).alias("level"), F.array().cast(f"array<struct<{done}>>").alias("rows"))
+
+    def step(state: Column, q: Column) -> Column:
+        level, open_ = state["level"], q["energy_kwh"].isNotNull() & q["price_sek_kwh"].isNotNull()
+        stored = F.when(open_, F.least(q["planned_store_kwh"], q["energy_kwh"], F.lit(float(battery_kwh)) - level)).otherwise(0.0)
+        released = F.when(open_, F.least(q["planned_release_kwh"], level)).otherwise(0.0)
+        after = level + stored - released
+        row = F.struct(*[q[c].alias(c) for c in fields], stored.alias("stored_kwh"), released.alias("released_kwh"), after.alias("level_kwh"))
+        return F.struct(after.alias("level"), F.concat(state["rows"], F.array(row)).alias("rows"))
+
+    return days.select(*keys, F.inline(F.aggregate("_quarters", start, step, lambda state: state["rows"])))

@@ -82,6 +82,14 @@ def block_moments(
     )
 
 
+def merge_moments(moments: DataFrame, keys: Sequence[str], features: int = len(FEATURES)) -> DataFrame:
+    """Moment rows added up per ``keys``, in block 0: those of all the rows behind them together."""
+    k = features + 1
+    parts = {"sums": (F.sum, k), "products": (F.sum, len(_pairs(k))), "low": (F.min, features), "high": (F.max, features)}
+    arrays = [F.array(*[f(F.col(c)[i]) for i in range(size)]).alias(c) for c, (f, size) in parts.items()]
+    return moments.groupBy(*keys).agg(F.sum("n").alias("n"), *arrays).withColumn("block", F.lit(0)).select(*keys, "block", "n", *parts)
+
+
 def _soft(u, a):
     return np.sign(u) * np.maximum(np.abs(u) - a, 0.0)
 

@@ -14,19 +14,20 @@ from solarcast.constants import (
     SPAN_START,
     TARGET,
 )
-from solarcast.functions.solar import slot_energy_kwh
-from solarcast.functions.time import clock_window, day_of, days_between, midnight, on_day_rows, to_date_value
+from solarcast.functions.solar import slot_energy_kwh, sum_or_zero
+from solarcast.functions.time import clock_window, day_lit, day_of, days_between, midnight, on_day_rows, to_date_value
+from solarcast.operators.readings import reading_versions
+from solarcast.operators.versions import known_at
 from solarcast.plans.backtest import rolling_forecasts, rows_of_days
 from solarcast.plans.features import materialized_view
 from solarcast.plans.forecast import forecast_day, forecast_rows, report_from_forecast
-from solarcast.plans.inputs import feature_view
+from solarcast.plans.inputs import accepted_readings, feature_view
 from solarcast.plans.run import Run
 from solarcast.plans.training import train
 from solarcast.sources import report_store as rs
 from solarcast.sources.csv_export import csv_lines, write_csv
 
 
-
 def outcome_rows(view: DataFrame, day) -> DataFrame:
     """The measured report of ``day``: its rows with clock time in [00:00, 23:59)."""
     rows = on_day_rows(view, "ts", day).filter(clock_window("ts"))
@@ -161,3 +162,53 @@ def forecast_vs_actual_store(spark: SparkSession, tables_dir: str, first_target:
     outcomes = backfill_rows(view, SPAN_START, SNAPSHOT_DATE)
     rs.write_reports(rs.report_rows(outcomes, KIND_OUTCOME, date_col="report_date"), store)
     return compare_store(rs.read_store(spark, store))
+
+
+def published_power(changes: DataFrame, minute_of_day: int = 23 * 60 + 59) -> DataFrame:
+    """Site power per quarter-hour as it was known at that minute of the quarter's own day.
+
+    ``changes`` are the reading versions: every quarter has one moment, so one pass gives all days.
+    """
+    moment = midnight(day_of("ts")) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minute_of_day))
+    return changes.filter(known_at(moment)).groupBy("site_id", "ts").agg(F.sum(TARGET).alias(TARGET))
+
+
+def revise_outcomes(store_path: str, view: DataFrame, first_day, last_day, run: Run) -> DataFrame:
+    """Compare stored Utfall reports with ``view`` and publish the rows of sites that changed anew.
+
+    One row per report and site with a quarter whose power differs by more than
+    0.01 W (missing and negative power counting as 0). Other sites' rows stay
+    as published; run again, it finds nothing.
+    """
+    spark, key = view.sparkSession, ["report_date", "site_id", "ts"]
+    stored = rs.read_store(spark, store_path).filter(
+        (F.col("kind") == KIND_OUTCOME) & F.col("report_date").between(day_lit(first_day), day_lit(last_day)))
+    now = rs.report_rows(backfill_rows(view, first_day, last_day), KIND_OUTCOME, date_col="report_date")
+    power = lambda c: F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(0.0))
+    both = stored.select(*key, F.col(TARGET).alias("_old")).join(now.select(*key, F.col(TARGET).alias("_new")), key, "full")
+    sites = both.groupBy("report_date", "site_id").agg(
+        F.count_if(F.abs(power("_old") - power("_new")) > 0.01).alias("n_changed"),
+        sum_or_zero(slot_energy_kwh("_old")).alias("published_kwh"), sum_or_zero(slot_energy_kwh("_new")).alias("revised_kwh"))
+    revised = run.save(sites.filter("n_changed > 0"), "revisions")
+    site = ["report_date", "site_id"]
+    dates = revised.select("report_date").distinct()
+    kept = stored.join(dates, "report_date", "left_semi").join(revised, site, "left_anti")
+    # Staged first: the reports are read and replaced.
+    merged = run.save(kept.unionByName(now.join(revised, site, "left_semi")), "revised_reports")
+    rs.write_reports(merged, store_path, [(KIND_OUTCOME, r.report_date) for r in dates.collect()])
+    return revised
+
+
+def outcome_report_revisions(spark: SparkSession, tables_dir: str, first_day: str = SPAN_START, last_day: str = "2025-06-28",
+                             store_path: str | None = None, out_path: str | None = None) -> DataFrame:
+    """The published outcome reports that later readings have made wrong, published anew.
+
+    First stores every day's report as it was known at 23:59 of the day.
+    """
+    run = Run(spark, "outcome_report_revisions", out_path)
+    view = materialized_view(spark, tables_dir, run)
+    then = view.drop(TARGET).join(published_power(reading_versions(accepted_readings(spark, tables_dir))), ["site_id", "ts"], "left")
+    store = store_path or run.table_path("reports")
+    days = [(KIND_OUTCOME, day) for day in days_between(first_day, last_day)]
+    rs.write_reports(rs.report_rows(backfill_rows(then, first_day, last_day), KIND_OUTCOME, date_col="report_date"), store, days)
+    return revise_outcomes(store, view, first_day, last_day, run)
