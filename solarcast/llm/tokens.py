@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 
@@ -12,6 +13,10 @@ END_ID = 2
 # New words encoded as one text; the tokenizer is slower on longer texts.
 TOGETHER = 50
 
+# How byte-level vocabularies write the bytes that are no visible characters: as those from U+0100 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_SHOWN = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
+
 _CODERS: dict[str, "Coder"] = {}
 
 
@@ -37,15 +42,38 @@ class Coder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.spaced = len(ids(" ")) > 0
         # What stands between pieces when many are encoded at once; no piece holds it.
         self.between = "\n" if self.spaced else " \x1e "
         (self.mark,) = ids(self.between)
         self.known: dict[str, bytes] = {"\n": np.array(ids("\n"), "<u4").tobytes()}
+        self.marks = {m: np.array(ids("x" + m)[1:], "<u4").tobytes() for m in ("", *".,;:!?")}
+
+    def _learn_word(self, piece: str) -> bool:
+        """Remember a piece of western letters, with or without one mark after them; False for other pieces.
+
+        Such letters are one word to the tokenizer, so the model behind it can
+        be asked directly, without the steps that prepare a text.
+        """
+        mark = piece[-1] if piece[-1] in ".,;:!?" else ""
+        word = piece[self.spaced and piece[0] == "\t":len(piece) - len(mark)]
+        if not word.isalpha() or max(word) > "\u00ff":
+            return False
+        if not self.spaced:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_SHOWN)
+        if self.spaced and piece[0] != "\t":
+            word = _SHOWN[32] + word
+        found = self.model.tokenize(word)
+        self.known[piece] = array("I", [t.id for t in found]).tobytes() + self.marks[mark]
+        return True
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, some in one text, and remember their ids."""
+        pieces = [p for p in pieces if not self._learn_word(p)]
         groups = [pieces[i:i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
         made = self.tokenizer.encode_batch_fast([self.between.join(map(self._text, g)) for g in groups], add_special_tokens=False)
         for group, encoded in zip(groups, made):
