@@ -44,8 +44,8 @@ def arc_records(data: bytes | None) -> Iterator[dict]:
         stop = data.find(b"\n", at)
         if stop < 0:
             return
-        line = data[at:stop].decode("utf-8", "replace").strip()
-        if not line:
+        line = data[at:stop].decode("utf-8", "replace").rstrip("\r")  # a line without a URL starts with a space
+        if not line.strip():
             at = stop + 1
             continue
         if version is None:

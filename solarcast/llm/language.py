@@ -13,7 +13,6 @@ text is ``und``.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,6 @@ CENTROIDS = 3
 SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Letters keep their (lower-case) byte, bytes outside ASCII stay, everything else is a gap.
 _FOLD = np.array([ord(chr(b).lower()) if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)], np.uint32)
 
@@ -117,7 +115,7 @@ def predict(docs: DataFrame, model: dict | None, keep: list[str] | None = None)
         def compute(texts):
             n = len(texts)
             lang, score, rejected = np.full(n, UNKNOWN, object), np.zeros(n), np.ones(n, bool)
-            rows = [(i, t) for i, t in enumerate(texts.to_pylist()) if t and model and _LETTER.search(t)]
+            rows = [(i, t) for i, t in enumerate(texts.to_pylist()) if t and model and any(map(str.isalpha, t))]
             for start in range(0, len(rows), 256):
                 some = rows[start:start + 256]
                 at = [i for i, _ in some]

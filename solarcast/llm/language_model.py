@@ -4,7 +4,7 @@ Word counts cover every training document. The most frequent words, a bounded
 number, are sent to all tasks; a document's other words are looked up by a
 join with the full count table, where no word is frequent enough to be a hot
 key. The recurrent model is fitted to every training document too, by tasks
-whose weights are averaged after each pass. It knows the very frequent words;
+whose weights are averaged after each round. It knows the very frequent words;
 any other word gets its probability from the model as a group, and its share of
 the group from the counts.
 
@@ -29,13 +29,14 @@ from solarcast.plans.run import Run
 
 END = b""  # no word is empty
 SMOOTHING = 0.1
-# Words whose counts are sent to every task, and words that the recurrent model knows.
+# Words whose counts are sent to every task, and words that the recurrent model tells apart by default.
 FREQUENT = 100_000
-KNOWN_TO_MODEL = 1500
-# Passes over all training documents; the tasks' weights are averaged after each.
-PASSES = 3
-# Texts that a task fits side by side.
-LANES = 64
+KNOWN_TO_MODEL = 5000
+# Every training document is fitted once, in this many rounds; the tasks' weights are averaged after each.
+ROUNDS = 3
+# Texts that a task fits side by side, and tokens after which a long one is continued as another text.
+LANES = 256
+LONGEST_FITTED = 1000
 # Tasks that average weights before the driver averages theirs.
 AVERAGING_TASKS = 8
 # Distinct words that a counting task holds before it passes them on.
@@ -79,13 +80,20 @@ def _average(fits: Iterator[tuple[int, bytes]]) -> tuple[int, np.ndarray | None]
     return tokens, None if total is None else total / tokens
 
 
+def share_of_round(ids: np.ndarray, turn: int) -> list[np.ndarray]:
+    """The texts in ``ids``, one after the other and each ended by 0, that are fitted in round ``turn``."""
+    ends = np.flatnonzero(ids == 0) + 1
+    texts = np.split(ids, ends[:-1])[turn::ROUNDS]
+    return [part for t in texts for part in np.split(t, range(LONGEST_FITTED, len(t), LONGEST_FITTED))]
+
+
 def train(docs: DataFrame, known: list[bytes], counts: np.ndarray, run: Run) -> recurrent.Recurrent:
     """The recurrent model, fitted to all of ``docs``.
 
     ``known`` are its words, the end mark first; ``counts`` says how often each
-    occurs, and all others together. In each pass every task fits the shared
-    weights to its own documents. The driver holds a few sets of weights, at
-    any number of tasks.
+    occurs, and all others together. In each round every task fits the shared
+    weights to a share of its own documents. The driver holds a few sets of
+    weights, at any number of tasks.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,16 +106,17 @@ def train(docs: DataFrame, known: list[bytes], counts: np.ndarray, run: Run) ->
     model = recurrent.new_model(counts)
     row = lambda n, weights: pa.RecordBatch.from_arrays(
         [pa.array([n], pa.int64()), pa.array([weights.astype("<f4").tobytes()], pa.binary())], ["n", "weights"])
-    for _ in range(PASSES):
+    for turn in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
-        def fit(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def fit(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             own = shared.value.with_vector(shared.value.to_vector())
             fitter, n = recurrent.Fitter(own), 0
             for ids in (i for batch in batches for i in batch.column(0)):
-                flat = np.frombuffer(ids.as_py(), "<u2").astype(np.int32)
-                fitter.fit(np.split(flat, np.flatnonzero(flat == 0)[:-1] + 1), LANES)
-                n += len(flat)
+                texts = share_of_round(np.frombuffer(ids.as_py(), "<u2").astype(np.int32), turn)
+                if texts:
+                    fitter.fit(texts, LANES)
+                    n += sum(map(len, texts))
             if n:
                 yield row(n, own.to_vector())
 
@@ -117,22 +126,30 @@ def train(docs: DataFrame, known: list[bytes], counts: np.ndarray, run: Run) ->
                 yield row(n, weights)
 
         fits = encoded.mapInArrow(fit, "n long, weights binary").repartition(AVERAGING_TASKS)
-        model = model.with_vector(_average(fits.mapInArrow(average, "n long, weights binary").collect())[1])
+        n, weights = _average(fits.mapInArrow(average, "n long, weights binary").collect())
+        model = model.with_vector(weights) if n else model
     return model
 
 
-def score(docs: DataFrame, training: DataFrame, run: Run, keep: list[str]) -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, run: Run, keep: list[str], known_to_model: int = KNOWN_TO_MODEL) -> DataFrame:
     """Per document the columns ``keep`` and its scores (log10 of probabilities) under both models.
 
+    The recurrent model tells the ``known_to_model`` most frequent words apart (fewer than 65,535).
+
     ``n_tokens`` counts the end mark, ``n_known`` the tokens found in
     ``training``, ``train_tokens`` all of its tokens.
     """
     counts = run.save(word_counts(training), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # The least count of a frequent word, from how many words have each count: no task sends its own candidates.
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
+    fits = sizes["n"][sizes["words"].cumsum() <= FREQUENT]
+    least = int(fits.min()) if len(fits) else 1 << 62
+    top = counts.filter((F.col("n") >= least) | (F.length("word") == 0)).toPandas()
     # The end mark first, then by frequency.
-    top = counts.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = top.assign(text=top["word"].map(len) > 0).sort_values(["text", "n", "word"], ascending=[True, False, True])
     frequent, sizes = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
-    known = min(len(frequent), KNOWN_TO_MODEL + 1)
+    known = min(len(frequent), known_to_model + 1)
     others = total - int(sizes[:known].sum())
     model = train(training, frequent[:known], np.r_[sizes[:known], others], run) if total else None
     outside = others + SMOOTHING * (distinct - known + 1)

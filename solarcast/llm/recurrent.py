@@ -176,7 +176,10 @@ class Fitter:
         model, w, n = self.model, self.model.weights, STATE
         flat, first, _, _, lane_start, sizes = _lay_out(texts, lanes)
         h = np.zeros((len(sizes), n), np.float32)
-        for at in range(0, int(sizes.max()), window):
+        for at in range(0, int(sizes[0]), window):
+            # Lanes are sorted by length: those that have ended are the last ones.
+            active = int(np.searchsorted(-sizes, -at, side="left"))
+            h, lane_start, sizes = h[:active], lane_start[:active], sizes[:active]
             inside = at + np.arange(window)[:, None] < sizes
             place = np.where(inside, lane_start + at + np.arange(window)[:, None], 0)
             tokens, fresh = flat[place], (~first[place]).astype(np.float32)
@@ -188,9 +191,9 @@ class Fitter:
                 saved.append(parts)
             grads = {k: np.zeros_like(v) for k, v in w.items()}
             _, dout = _output(model, np.concatenate(before), tokens.ravel(), inside.ravel().astype(np.float32), grads)
-            dout = dout.reshape(window, len(sizes), n)
+            dout = dout.reshape(window, active, n)
             dh = np.zeros_like(h)
-            d_input = np.empty((window, len(sizes), 3 * n), np.float32)
+            d_input = np.empty((window, active, 3 * n), np.float32)
             for t in reversed(range(window)):
                 reset, keep, new, g_new = saved[t]
                 d_new = dh * (1 - keep) * (1 - new * new)

@@ -12,6 +12,9 @@ sample holds no secret, only the patterns are applied.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -67,6 +70,9 @@ class Words:
         edges = np.flatnonzero(np.diff(np.r_[True, _SPACE[data]].astype(np.int8)))
         self.start, self.end = edges[::2], edges[1::2]
         self.text = np.searchsorted(self.text_start, self.start, side="right") - 1
+        # Where each character starts in the buffer, and how many start in all texts before a text.
+        self.characters = np.flatnonzero((data & 0xC0) != 0x80)
+        self.text_character = np.searchsorted(self.characters, self.text_start)
         self.hex = self._count(data, _HEX)
         self._features(data)
 
@@ -111,21 +117,33 @@ class Words:
         long_hex = np.bincount(self.text, self.hex >= MIN_HEX, n) > 0
         return [base_spans(t, bool(named[i]), "AKIA" in t, bool(long_hex[i])) for i, t in enumerate(self.texts)]
 
-    def offsets(self, i: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-        """Spans of text ``i`` in code points as byte ranges of the buffer."""
-        size = lambda end: int(self.text_start[i]) + len(self.texts[i][:end].encode())
-        return [(size(a), size(b)) for a, _, b in spans]
-
-
-def _tags(words: Words, finds: list[list[tuple[int, int, int]]]) -> np.ndarray:
-    tags = np.full(len(words.start), OUTSIDE)
-    for i, spans in enumerate(finds):
-        for a, b in words.offsets(i, spans):
-            first, last = np.searchsorted(words.end, a, side="right"), np.searchsorted(words.start, b, side="left")
-            tags[first:last] = np.where(tags[first:last] == OUTSIDE, INSIDE, tags[first:last])
-            if last > first and (first == 0 or tags[first - 1] == OUTSIDE):
-                tags[first] = BEGIN
-    return tags
+    def tagged(self, finds: list[list[tuple[int, int, int]]]) -> np.ndarray:
+        """Each word's tag, from spans per text in code points."""
+        tags = np.full(len(self.start), OUTSIDE)
+        for first_character, spans in zip(self.text_character.tolist(), finds):
+            if not spans:
+                continue
+            places = self.characters[np.array(spans)[:, [0, 2]] + first_character]
+            firsts = np.searchsorted(self.end, places[:, 0], side="right").tolist()
+            lasts = np.searchsorted(self.start, places[:, 1], side="left").tolist()
+            for first, last in zip(firsts, lasts):
+                tags[first:last] = np.where(tags[first:last] == OUTSIDE, INSIDE, tags[first:last])
+                if last > first and (first == 0 or tags[first - 1] == OUTSIDE):
+                    tags[first] = BEGIN
+        return tags
+
+    def spans(self, first: np.ndarray, last: np.ndarray) -> list[tuple[int, int, int]]:
+        """Runs of words as (text, start, end) in code points."""
+        text = self.text[first]
+        places = [np.searchsorted(self.characters, at) - self.text_character[text] for at in (self.start[first], self.end[last])]
+        return list(zip(text.tolist(), *[p.tolist() for p in places]))
+
+
+def add_apart(spans: list[tuple[int, int, int]], more: list[tuple[int, int]], kind: int) -> list[tuple[int, int, int]]:
+    """Sorted ``spans`` (start, kind, end) with those of ``more`` (start, end) that overlap none of them."""
+    starts = [s for s, _, _ in spans]
+    reach = list(accumulate((e for _, _, e in spans), max, initial=0))  # how far the spans up to each one go
+    return sorted(spans + [(s, kind, e) for s, e in more if reach[bisect_left(starts, e)] <= s])
 
 
 def train(docs: DataFrame) -> ChainField | None:
@@ -134,7 +152,7 @@ def train(docs: DataFrame) -> ChainField | None:
     def setup():
         def compute(texts):
             words = Words([t.as_py() or "" for t in texts])
-            tags = _tags(words, words.patterns())
+            tags = words.tagged(words.patterns())
             features, labels = [[] for _ in words.texts], [[] for _ in words.texts]
             cuts = np.searchsorted(words.text, np.arange(len(words.texts) + 1))
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -179,13 +197,12 @@ def find_secrets(docs: DataFrame, model: ChainField | None, keep: list[str] | No
                 inside = np.flatnonzero(tags)
                 begins = (np.diff(inside, prepend=-2) > 1) | (tags[inside] == BEGIN) | (np.diff(words.text[inside], prepend=-1) > 0)
                 heads = np.flatnonzero(begins)
-                for a, b in zip(inside[heads], inside[np.r_[heads[1:], len(inside)] - 1] if len(heads) else []):
-                    i = int(words.text[a])
-                    at = int(words.text_start[i])
-                    start = len(words.buffer[at:words.start[a]].decode())
-                    end = start + len(words.buffer[words.start[a]:words.end[b]].decode())
-                    if all(end <= s or start >= e for s, _, e in finds[i]):
-                        finds[i] = sorted([*finds[i], (start, 3, end)])
+                more = defaultdict(list)
+                if len(heads):
+                    for i, start, end in words.spans(inside[heads], inside[np.r_[heads[1:], len(inside)] - 1]):
+                        more[i].append((start, end))
+                for i, found in more.items():
+                    finds[i] = add_apart(finds[i], found, KINDS.index("model"))
             return [[[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in f] for f in finds]]
 
         return compute

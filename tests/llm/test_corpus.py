@@ -216,11 +216,19 @@ def test_recurrent_model_learns_from_every_document(spark, monkeypatch):
     assert n == 4 and mean.tolist() == [4, 1]
     monkeypatch.setattr(language_model, "_average", lambda fits: fitted.append(average(fits)) or fitted[-1])
     table = spark.range(3000).selectExpr("id AS doc_id", "concat('a b w', id) AS text").repartition(5)
-    found = language_model.score(table, table, Run(spark, "t"), ["doc_id"])
-    assert [n for n, _ in fitted] == [12_000] * language_model.PASSES  # three words and the end mark each
+    found = language_model.score(table, table, Run(spark, "t"), ["doc_id"], known_to_model=1500)
+    assert len(fitted) == language_model.ROUNDS and sum(n for n, _ in fitted) == 12_000  # three words and the end mark each
     assert found.filter("score < base_score").count() == 0
 
 
+def test_each_round_fits_other_texts(monkeypatch):
+    monkeypatch.setattr(language_model, "LONGEST_FITTED", 4)
+    ids = np.array([1, 0, 2, 3, 0, 0, 4, 5, 6, 7, 8, 9, 0, 1, 0])
+    rounds = [[t.tolist() for t in language_model.share_of_round(ids, turn)] for turn in range(language_model.ROUNDS)]
+    assert rounds == [[[1, 0], [4, 5, 6, 7], [8, 9, 0]], [[2, 3, 0], [1, 0]], [[0]]]
+    assert language_model.share_of_round(ids[:2], 1) == []
+
+
 def test_recurrent_model_is_a_distribution_and_uses_its_state():
     texts = [np.array([1, 2] * 20 + [0]) if i % 2 else np.array([2, 1] * 20 + [0]) for i in range(200)]
     model = recurrent.train(texts, 90, epochs=6)
@@ -323,3 +331,39 @@ def test_arc_archives_become_warc(spark):
     assert Counter(r["source"] for r in records) == {1: 3, 3: 2, None: 2} and len({r["record_id"] for r in records}) == 7
     (kept,) = [r for r in records if r["record_type"] == "response"]
     assert kept["source"] == 3 and {r["refers_to_id"] for r in records if r is not kept} == {kept["record_id"]}
+
+
+def test_model_spans_stay_apart_from_patterns():
+    spans = [(0, 0, 50), (10, 2, 20), (60, 1, 70)]
+    more = [(15, 18), (30, 40), (50, 60), (55, 61), (70, 75), (80, 90)]
+    apart = [(s, 3, e) for s, e in more if all(e <= a or s >= b for a, _, b in spans)]
+    assert secret_scan.add_apart(spans, more, 3) == sorted(spans + apart) and len(apart) == 3
+
+
+def test_archive_lines_may_lack_a_url():
+    head = b"filedesc://a 0.0.0.0 20250601120000 text/plain 9\n1 0 test\n\n"
+    found = list(archives.arc_records(head + b" 192.0.2.1 20250601120000 text/html 2\r\nab\nhttp://x/ 192.0.2.1 20250601120000 text/html 1\nc\n"))
+    assert [(r["url"], r["block"]) for r in found] == [("", b"ab"), ("http://x/", b"c")]
+
+
+@pytest.mark.parametrize("text", ["\u00bd \u00b2", "12 34", "\u2167", "...", "\u0301", ""])
+def test_texts_without_a_letter_have_no_language(spark, text):
+    model = language.train(spark.createDataFrame([("eine kleine Probe", "de"), ("a small sample", "en")], "text string, lang string"))
+    rows = spark.createDataFrame([(1, text), (2, text + " kleine")], "doc_id long, text string")
+    assert [r.lang_pred for r in language.predict(rows, model, ["doc_id"]).orderBy("doc_id").collect()] == ["und", "de"]
+
+
+def test_long_words_and_many_secrets_take_seconds():
+    """The hashes are made up; the long word stands for an embedded image."""
+    import time
+
+    draw = random.Random(1)
+    image = "".join(draw.choices("ABCDEFGHabcdefgh01234567+/", k=1_000_000))
+    hashes = " ".join(f"\u00e9 {draw.getrandbits(80):020x}" for _ in range(20_000))
+    start = time.time()
+    changed = pseudonyms.Pseudonymiser(b"k")(image + " mail a.b9@example.com (415) 555-0137.ab@example.com")
+    assert [kind for kind, _, _ in changed[1]][-3:] == ["email", "phone", "email"]
+    words = secret_scan.Words([hashes, "", hashes])
+    finds = words.patterns()
+    assert len(finds[0]) == 20_000 and (words.tagged(finds) > 0).sum() == 40_000
+    assert time.time() - start < 20
