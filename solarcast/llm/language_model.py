@@ -34,8 +34,9 @@ FREQUENT = 100_000
 KNOWN_TO_MODEL = 5000
 # Every training document is fitted once, in this many rounds; the tasks' weights are averaged after each.
 ROUNDS = 3
-# Texts that a task fits side by side, and tokens after which a long one is continued as another text.
+# Texts that a task fits side by side, if each lane then has so many tokens that the weights change often; tokens after which a long one is continued as another text.
 LANES = 256
+TOKENS_PER_LANE = 400
 LONGEST_FITTED = 1000
 # Tasks that average weights before the driver averages theirs.
 AVERAGING_TASKS = 8
@@ -115,8 +116,9 @@ def train(docs: DataFrame, known: list[bytes], counts: np.ndarray, run: Run) ->
             for ids in (i for batch in batches for i in batch.column(0)):
                 texts = share_of_round(np.frombuffer(ids.as_py(), "<u2").astype(np.int32), turn)
                 if texts:
-                    fitter.fit(texts, LANES)
-                    n += sum(map(len, texts))
+                    size = sum(map(len, texts))
+                    fitter.fit(texts, max(1, min(LANES, size // TOKENS_PER_LANE)))
+                    n += size
             if n:
                 yield row(n, own.to_vector())
 
