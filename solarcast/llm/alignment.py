@@ -5,8 +5,8 @@ at the same byte, the text is cut; the tokens between two cuts form a group, in
 which every token of the one side is linked to every token of the other. The
 work on a slice of texts is done on Arrow arrays: the ids lie in one flat list
 with the number of their document, running sums of the tokens' lengths give the
-byte at which each ends, a hash join on (document, end) finds the cuts, and a
-hash join on the group gives the links.
+byte at which each ends, a hash join on these ends finds the cuts, and a hash
+join on the group gives the links.
 
 How many documents link a pair of ids is counted per slice and task, then
 summed by Spark. The most frequent pairs, a bounded number, are sent to all
@@ -20,9 +20,8 @@ their own; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarcast.llm.texts import annotate
+from solarcast.llm.tokens import Coder
 from solarcast.plans.run import Run
 
 # Text bytes aligned at once.
@@ -42,6 +42,8 @@ LARGE_GROUP = 64
 # Distinct pairs whose counts are sent to every task, and that a counting task holds.
 FREQUENT = 500_000
 HELD_PAIRS = 2_000_000
+# Parts of texts whose ids one side remembers.
+KNOWN_PARTS = 600_000
 
 _SPACE = "▁"
 
@@ -50,52 +52,66 @@ class ByteTokenizer:
     """A byte-level BPE: each character of an entry stands for one byte."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True  # their strings in a text are plain text
+        self.coder = Coder(path, after_space=True, plain=True)
+        model = self.coder.tokenizer
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        entries = [self.model.id_to_token(i) or "" for i in range(self.model.get_vocab_size())]
+        entries = [model.id_to_token(i) or "" for i in range(model.get_vocab_size())]
         self.pieces = pa.array([bytes(byte_of.get(c, 63) for c in e) for e in entries], pa.binary())
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text with a space before it."""
-        return [e.ids for e in self.model.encode_batch_fast([" " + t if t else "" for t in texts], add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids (little-endian, 32 bits) of each text with a space before it."""
+        return self.coder.encode(texts)
 
 
 class PieceTokenizer:
-    """A sentencepiece model with byte fallback, which itself puts a space before the text."""
+    """A sentencepiece model with byte fallback, which itself puts a space before the text.
+
+    None of its pieces goes on after a space, so the parts between single
+    spaces can be encoded alone, and known ones looked up.
+    """
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
         entries = self.model.id_to_piece(list(range(self.model.get_piece_size())))
+        if any(_SPACE in e.lstrip(_SPACE) for e in entries):
+            raise ValueError(f"{path} has pieces that span words")
         raw = lambda i, e: bytes([int(e[3:5], 16)]) if self.model.is_byte(i) else e.replace(_SPACE, " ").encode()
         self.pieces = pa.array([raw(i, e) for i, e in enumerate(entries)], pa.binary())
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in self.model.encode(texts, num_threads=1)]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids (little-endian, 32 bits) of each text."""
+        if len(self.known) > KNOWN_PARTS:
+            self.known = {}
+        cut = [None if "  " in t or t[:1] == " " or t[-1:] == " " else t.split(" ") if t else [] for t in texts]
+        new = list({p for parts in cut if parts for p in parts if p not in self.known})
+        self.known.update(zip(new, self._ids(new)))
+        whole = iter(self._ids([t for t, parts in zip(texts, cut) if parts is None]))
+        return [next(whole) if parts is None else b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
-def _lists(ids: list[list[int]]) -> pa.ListArray:
+def _lists(ids: list[bytes]) -> pa.ListArray:
     cuts = np.zeros(len(ids) + 1, np.int32)
-    np.cumsum([len(i) for i in ids], out=cuts[1:])
-    return pa.ListArray.from_arrays(cuts, np.fromiter(chain.from_iterable(ids), np.int32, int(cuts[-1])))
+    np.cumsum([len(i) // 4 for i in ids], out=cuts[1:])
+    return pa.ListArray.from_arrays(cuts, np.frombuffer(b"".join(ids), "<i4"))
 
 
 class Tokens:
-    """One side's tokens of a slice of texts: their ids, documents, and the byte where each ends in its document."""
+    """One side's tokens of a slice of texts: their ids, documents, and the byte of the slice where each ends."""
 
     def __init__(self, ids: pa.ListArray, pieces: pa.Array):
         self.ids, self.doc = pc.list_flatten(ids), pc.list_parent_indices(ids).cast(pa.int64())
         self.bytes = pieces.take(self.ids)
         running = np.r_[0, pc.cumulative_sum(pc.binary_length(self.bytes).cast(pa.int64())).to_numpy()]
         self.cuts = running[ids.offsets.to_numpy()]  # where each document starts, in bytes
-        self.end = running[1:] - self.cuts[self.doc.to_numpy()]
+        self.end = running[1:]
 
     def gives_back(self, texts: list[bytes]) -> np.ndarray:
         """Whether each document's tokens join to its text."""
@@ -115,12 +131,13 @@ class Aligned:
         plain = [b" " + t.encode() if t else b"" for t in texts]
         good = sides[0].gives_back(plain) & sides[1].gives_back(plain)
         if not good.all():
-            ids = [[i if g else [] for i, g in zip(side, good)] for side in ids]
+            ids = [[i if g else b"" for i, g in zip(side, good)] for side in ids]
             sides = [Tokens(_lists(i), t.pieces) for i, t in zip(ids, (a, b))]
         self.n, self.sides = len(texts), sides
-        self.counts = [np.array([len(i) for i in side], np.int64) for side in ids]
-        ends = [pa.table({"doc": s.doc, "end": s.end, f"at{k}": np.arange(len(s.end))}) for k, s in enumerate(sides)]
-        common = ends[0].join(ends[1], ["doc", "end"], join_type="inner", use_threads=False)
+        self.counts = [np.array([len(i) // 4 for i in side], np.int64) for side in ids]
+        # Both sides' documents have the same bytes, so an end in the slice says which document it is in.
+        ends = [pa.table({"end": s.end, f"at{k}": np.arange(len(s.end))}) for k, s in enumerate(sides)]
+        common = ends[0].join(ends[1], "end", join_type="inner", use_threads=False)
         # A token's group: how many cuts lie before its end. Cuts follow each other in the same order on both sides.
         self.group = []
         for k, side in enumerate(sides):

@@ -35,13 +35,18 @@ class Coder:
     byte-level tokenizer joins a space to the word after it: there a bare word
     stands for the word with its space, and one marked by a tab for the word at
     the start of a line. Texts with any other white space are encoded whole.
+
+    ``after_space`` encodes each text that is not empty with a space before it;
+    ``plain`` takes the strings of special tokens in a text as plain text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, after_space: bool = False, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
+        self.after_space = after_space
         self.model = self.tokenizer.model
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.spaced = len(ids(" ")) > 0
@@ -95,13 +100,16 @@ class Coder:
         if not self.spaced:
             return words
         if "\n" not in text:
-            words[0] = "\t" + words[0]
+            if not self.after_space:
+                words[0] = "\t" + words[0]
             return words
         pieces = []
         for line in text.split("\n"):
             first, *rest = line.split(" ")
             pieces += ["\n", "\t" + first]
             pieces += rest
+        if self.after_space:
+            pieces[1] = pieces[1][1:]
         return pieces[1:]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -113,7 +121,7 @@ class Coder:
         new = {p for pieces, ids in zip(cut, found) if ids and None in ids for p, i in zip(pieces, ids) if i is None}
         self._learn(list(new))
         whole = iter(self.tokenizer.encode_batch_fast(
-            [t or "" for t, pieces in zip(texts, cut) if pieces is None], add_special_tokens=False))
+            [t and " " * self.after_space + t or "" for t, pieces in zip(texts, cut) if pieces is None], add_special_tokens=False))
         out = []
         for pieces, ids in zip(cut, found):
             if pieces is None:

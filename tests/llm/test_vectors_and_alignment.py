@@ -129,11 +129,17 @@ TEXTS = [
 ]
 
 
-def _aligned(texts, a, b):
-    """Groups and links of every text, token by token."""
+def _aligned(texts, a, b, folder):
+    """Groups and links of every text, encoded whole and aligned token by token."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    first = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    first.encode_special_tokens = True
+    second = SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
     out = []
     for text in texts:
-        ids = [side.encode([text or ""])[0] for side in (a, b)]
+        ids = [first.encode(" " + (text or ""), add_special_tokens=False).ids, second.encode(text or "")]
         pieces = [[side.pieces[i].as_py() for i in tokens] for side, tokens in zip((a, b), ids)]
         if not text or any(b"".join(p) != b" " + text.encode() for p in pieces):
             out.append([])
@@ -153,7 +159,7 @@ def test_alignment_equals_token_by_token(spark, monkeypatch, frequent):
     monkeypatch.setattr(alignment, "FREQUENT", frequent)
     folder = os.environ["TOKENIZER_DIR"]
     paths = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
-    groups = _aligned(TEXTS, alignment.ByteTokenizer(paths[0]), alignment.PieceTokenizer(paths[1]))
+    groups = _aligned(TEXTS, alignment.ByteTokenizer(paths[0]), alignment.PieceTokenizer(paths[1]), folder)
     links = [Counter((a, b) for ga, gb in g for a in ga for b in gb) for g in groups]
     count = Counter(pair for found in links for pair in found)
     most = {}
