@@ -117,7 +117,7 @@ def train(docs: DataFrame, known: list[bytes], counts: np.ndarray, run: Run) ->
                 texts = share_of_round(np.frombuffer(ids.as_py(), "<u2").astype(np.int32), turn)
                 if texts:
                     size = sum(map(len, texts))
-                    fitter.fit(texts, max(1, min(LANES, size // TOKENS_PER_LANE)))
+                    fitter.fit(texts, max(1, min(LANES, size // TOKENS_PER_LANE)), window=32, rate=0.015)
                     n += size
             if n:
                 yield row(n, own.to_vector())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 STATE = 24
-CLASS_SIZE = 40
+CLASS_SIZE = 160
 LANES = 512
 WINDOW = 64
 
