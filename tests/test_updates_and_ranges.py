@@ -15,7 +15,7 @@ from solarcast.operators import battery, lasso, new_sites, sun
 from solarcast.operators import timeseries as tsr
 from solarcast.plans import new_sites as new_site_jobs
 from solarcast.plans import features, publish, ranges, replay, reports
-from solarcast.plans.backtest import battery_plan_outcome
+from solarcast.plans.backtest import battery_plan_outcome, first_usable_day
 from solarcast.plans.incremental import model_daily_update
 from solarcast.plans.inputs import table
 from solarcast.plans.run import Run
@@ -165,3 +165,10 @@ def test_backfilled_day_without_rows_becomes_empty(spark, scratch):
     assert days() == {"2025-06-09", "2025-06-10", "2025-06-11"}
     reports.actuals_backfill(spark, other, "2025-06-09", "2025-06-11", store)
     assert days() == {"2025-06-09", "2025-06-11"}
+
+
+def test_a_reading_from_1970_adds_no_target_day(spark):
+    """The early row is made up: a logger that started with a wrong clock."""
+    view = features.materialized_view(spark, data_dir("sf0.001"), Run(spark, "early-test"))
+    early = view.limit(1).withColumns({"day": F.lit("1970-01-01").cast("date"), "weather_cloud_pct": F.lit(None).cast("double")})
+    assert first_usable_day(view.unionByName(early)) == first_usable_day(view) == dt.date(2025, 6, 1)
