@@ -6,6 +6,8 @@ import os
 from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Words kept per tokenizer in one Python worker; beyond that the memory starts afresh.
 CACHE_WORDS = 1_200_000
@@ -15,7 +17,16 @@ TOGETHER = 50
 
 # How byte-level vocabularies write the bytes that are no visible characters: as those from U+0100 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
-_SHOWN = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
+_SHOWN = "".join(chr(256 + _HIDDEN.index(b)) if b in _HIDDEN else chr(b) for b in range(256))
+
+# Western letters with or without one mark after them; a tab says that no space goes before them.
+_MARKS = ".,;:!?"
+_WORD = rf"\A\t?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+[{_MARKS}]?\z"
+# Texts that have anything but single spaces and line breaks between words.
+_OTHER_SPACE = (
+    r"[\t\x0B-\x0D\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    r"|[ \n][ \n]|\A[ \n]|[ \n]\z|\A\z"
+)
 
 _CODERS: dict[str, "Coder"] = {}
 
@@ -27,6 +38,11 @@ def coder(path: str) -> "Coder":
     return _CODERS[path]
 
 
+def _strings(values: pa.Array) -> list[str]:
+    """As ``to_pylist``, which is much slower."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class Coder:
     """Encodes texts to little-endian 32-bit ids, exactly as the tokenizer does on whole texts.
 
@@ -36,6 +52,9 @@ class Coder:
     stands for the word with its space, and one marked by a tab for the word at
     the start of a line. Texts with any other white space are encoded whole.
 
+    Pieces are cut, numbered and put together by Arrow and NumPy; Python sees
+    each different piece of a batch once.
+
     ``after_space`` encodes each text that is not empty with a space before it;
     ``plain`` takes the strings of special tokens in a text as plain text.
     """
@@ -53,79 +72,92 @@ class Coder:
         # What stands between pieces when many are encoded at once; no piece holds it.
         self.between = "\n" if self.spaced else " \x1e "
         (self.mark,) = ids(self.between)
-        self.known: dict[str, bytes] = {"\n": np.array(ids("\n"), "<u4").tobytes()}
-        self.marks = {m: np.array(ids("x" + m)[1:], "<u4").tobytes() for m in ("", *".,;:!?")}
+        self.line_break = ids("\n")
+        self.marks = {m: ids("x" + m)[1:] for m in _MARKS}
+        self._start_afresh()
 
-    def _learn_word(self, piece: str) -> bool:
-        """Remember a piece of western letters, with or without one mark after them; False for other pieces.
+    def _start_afresh(self) -> None:
+        # Known pieces by number; the ids of piece k are those from ends[k] to ends[k + 1].
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+        self._remember("\n", self.line_break)
+
+    def _remember(self, piece: str, ids: list[int]) -> None:
+        self.ids.extend(ids)
+        self.known[piece] = len(self.ends) - 1
+        self.ends.append(len(self.ids))
+
+    def _learn_words(self, pieces: list[str]) -> None:
+        """Encode new pieces of western letters.
 
         Such letters are one word to the tokenizer, so the model behind it can
         be asked directly, without the steps that prepare a text.
         """
-        mark = piece[-1] if piece[-1] in ".,;:!?" else ""
-        word = piece[self.spaced and piece[0] == "\t":len(piece) - len(mark)]
-        if not word.isalpha() or max(word) > "\u00ff":
-            return False
-        if not self.spaced:
-            word = word.lower()
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(_SHOWN)
-        if self.spaced and piece[0] != "\t":
-            word = _SHOWN[32] + word
-        found = self.model.tokenize(word)
-        self.known[piece] = array("I", [t.id for t in found]).tobytes() + self.marks[mark]
-        return True
+        words = "\n".join([self._text(p).rstrip(_MARKS) for p in pieces])
+        words = words if self.spaced else words.lower()
+        words = words.encode().decode("latin-1").translate(_SHOWN).split(_SHOWN[10])
+        tokenize, marks, first = self.model.tokenize, self.marks, len(self.ends) - 1
+        for piece, word in zip(pieces, words):
+            self.ids.extend([t.id for t in tokenize(word)])
+            if piece[-1] in marks:
+                self.ids.extend(marks[piece[-1]])
+            self.ends.append(len(self.ids))
+        self.known.update(zip(pieces, range(first, first + len(pieces))))
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, some in one text, and remember their ids."""
-        pieces = [p for p in pieces if not self._learn_word(p)]
-        groups = [pieces[i:i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
+        """Encode new pieces and remember their ids."""
+        found = pa.array(pieces, pa.large_string())
+        words = pc.match_substring_regex(found, _WORD)
+        if pc.any(words).as_py():
+            self._learn_words(_strings(found.filter(words)))
+        others = _strings(found.filter(pc.invert(words)))
+        groups = [others[i:i + TOGETHER] for i in range(0, len(others), TOGETHER)]
         made = self.tokenizer.encode_batch_fast([self.between.join(map(self._text, g)) for g in groups], add_special_tokens=False)
         for group, encoded in zip(groups, made):
-            ids = np.array(encoded.ids, "<u4")
-            cuts = np.flatnonzero(ids == self.mark) * 4
-            raw = ids.tobytes()
-            self.known.update(zip(group, [raw[i:j] for i, j in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)])]))
+            ids = encoded.ids
+            cuts = np.flatnonzero(np.array(ids) == self.mark).tolist()
+            for piece, i, j in zip(group, [0, *[c + 1 for c in cuts]], [*cuts, len(ids)]):
+                self._remember(piece, ids[i:j])
 
     def _text(self, piece: str) -> str:
         if not self.spaced:
             return piece
         return piece[1:] if piece[0] == "\t" else " " + piece
 
-    def _pieces(self, text: str) -> list[str] | None:
-        """The pieces of a text that has only single spaces and line breaks between words."""
-        words = text.split()
-        if not words or text.replace("\n", " ") != " ".join(words):
-            return None
+    def _marked(self, text: str) -> str:
+        """A text whose pieces are those between its spaces."""
         if not self.spaced:
-            return words
-        if "\n" not in text:
-            if not self.after_space:
-                words[0] = "\t" + words[0]
-            return words
-        pieces = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            pieces += ["\n", "\t" + first]
-            pieces += rest
-        if self.after_space:
-            pieces[1] = pieces[1][1:]
-        return pieces[1:]
+            return text.replace("\n", " ")
+        return ("" if self.after_space else "\t") + text.replace("\n", " \n \t")
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each piece; new ones are learned."""
+        coded = pieces.dictionary_encode()
+        different = _strings(coded.dictionary)
+        found = list(map(self.known.get, different))
+        self._learn([p for p, k in zip(different, found) if k is None])
+        found = [self.known[p] if k is None else k for p, k in zip(different, found)]
+        return np.array(found, np.int64)[coded.indices.to_numpy()]
+
+    def _encode_cut(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts that can be cut into pieces."""
+        cut = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), " ")
+        numbers = self._numbers(cut.flatten())
+        ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
+        start, size = ends[numbers], ends[numbers + 1] - ends[numbers]
+        reach = np.r_[0, np.cumsum(size)]
+        data = ids[np.repeat(start - reach[:-1], size) + np.arange(reach[-1])].astype("<u4").tobytes()
+        cuts = (reach[cut.offsets.to_numpy()] * 4).tolist()
+        return [data[i:j] for i, j in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; a NULL text is empty."""
         if len(self.known) > CACHE_WORDS:
-            self.known = {"\n": self.known["\n"]}
-        cut = [self._pieces(t or "") for t in texts]
-        found = [pieces and list(map(self.known.get, pieces)) for pieces in cut]
-        new = {p for pieces, ids in zip(cut, found) if ids and None in ids for p, i in zip(pieces, ids) if i is None}
-        self._learn(list(new))
-        whole = iter(self.tokenizer.encode_batch_fast(
-            [t and " " * self.after_space + t or "" for t, pieces in zip(texts, cut) if pieces is None], add_special_tokens=False))
-        out = []
-        for pieces, ids in zip(cut, found):
-            if pieces is None:
-                out.append(np.array(next(whole).ids, "<u4").tobytes())
-            else:
-                out.append(b"".join([self.known[p] if i is None else i for p, i in zip(pieces, ids)] if None in ids else ids))
-        return out
+            self._start_afresh()
+        texts = [t or "" for t in texts]
+        whole = pc.match_substring_regex(pa.array(texts, pa.large_string()), _OTHER_SPACE).to_pylist()
+        cut = [t for t, w in zip(texts, whole) if not w]
+        cut = iter(self._encode_cut(cut) if cut else [])
+        rest = [" " * self.after_space + t if t else "" for t, w in zip(texts, whole) if w]
+        rest = (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(rest if w else cut) for w in whole]
