@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 STATE = 24
-CLASS_SIZE = 160
+# Classes of words; they grow with the words' rank, as frequent words are looked up most.
+CLASSES = 48
 LANES = 512
 WINDOW = 64
 
@@ -25,12 +27,18 @@ class Recurrent:
     words: int
     weights: dict[str, np.ndarray]
 
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """The first word of each class, then the last class's end; that class is the other words' own."""
+        known = self.words - 1
+        return np.r_[np.unique((np.arange(CLASSES) / CLASSES) ** 2 * known // 1).astype(np.int64), known, self.words]
+
     @property
     def classes(self) -> int:
-        return -(-(self.words - 1) // CLASS_SIZE) + 1
+        return len(self.starts) - 1
 
     def class_of(self, tokens: np.ndarray) -> np.ndarray:
-        return np.where(tokens == self.words - 1, self.classes - 1, tokens // CLASS_SIZE)
+        return np.repeat(np.arange(self.classes), np.diff(self.starts))[tokens]
 
     def to_vector(self) -> np.ndarray:
         """All weights in one row."""
@@ -69,44 +77,40 @@ def _step(w: dict[str, np.ndarray], x: np.ndarray, h: np.ndarray):
     return new + keep * (h - new), (reset, keep, new, g[:, 2 * n:])
 
 
-def _word_groups(model: Recurrent, tokens: np.ndarray, classes: np.ndarray):
-    """The positions of ``tokens`` by class, with the class's word range; the last class needs none."""
-    order = np.argsort(classes.astype(np.int16), kind="stable")
-    cuts = np.searchsorted(classes[order], np.arange(model.classes))
-    for c in range(model.classes - 1):
-        at = order[cuts[c]:cuts[c + 1]]
-        if len(at):
-            yield at, c * CLASS_SIZE, min((c + 1) * CLASS_SIZE, model.words - 1)
-
-
 def _output(model: Recurrent, h: np.ndarray, tokens: np.ndarray, valid: np.ndarray | None = None, grads: dict | None = None):
     """Natural log-probability of each token after its state; with ``grads`` also the states' gradient."""
     w, rows = model.weights, np.arange(len(tokens))
     classes = model.class_of(tokens)
-    e = np.exp(h @ w["class"] + w["class_bias"])
-    p = e[rows, classes] / e.sum(axis=1)
-    dh = None
-    if grads is not None:
-        d = e / e.sum(axis=1, keepdims=True)
-        d[rows, classes] -= 1
-        d *= valid[:, None]
-        grads["class"] += h.T @ d
-        grads["class_bias"] += d.sum(axis=0)
-        dh = d @ w["class"].T
-    for at, low, high in _word_groups(model, tokens, classes):
-        hs, own = h[at], tokens[at] - low
-        e = np.exp(hs @ w["word"][:, low:high] + w["word_bias"][low:high])
-        total = e.sum(axis=1)
-        inner = np.arange(len(at))
+    # In the order of classes, each class is a slice.
+    order = np.argsort(classes.astype(np.int16), kind="stable")
+    h, tokens, classes = h[order], tokens[order], classes[order]
+    valid = None if valid is None else valid[order]
+    p, dh = np.ones(len(tokens), np.float32), np.zeros_like(h)
+
+    def softmax(at: slice, own: np.ndarray, weight: np.ndarray, bias: np.ndarray, d_weight, d_bias) -> None:
+        """Multiply ``p`` by the probabilities of ``own`` and add the gradients, for the rows ``at``."""
+        e = h[at] @ weight
+        e += bias
+        np.exp(e, out=e)
+        inner, total = rows[:len(own)], e.sum(axis=1)
         p[at] *= e[inner, own] / total
         if grads is not None:
-            d = e / total[:, None]
-            d[inner, own] -= 1
-            d *= valid[at][:, None]
-            grads["word"][:, low:high] += hs.T @ d
-            grads["word_bias"][low:high] += d.sum(axis=0)
-            dh[at] += d @ w["word"][:, low:high].T
-    return np.log(np.maximum(p, 1e-30)), dh
+            e *= (valid[at] / total)[:, None]
+            e[inner, own] -= valid[at]
+            d_weight += h[at].T @ e
+            d_bias += e.sum(axis=0)
+            dh[at] += e @ weight.T
+
+    some = grads or w
+    softmax(slice(None), classes, w["class"], w["class_bias"], some["class"], some["class_bias"])
+    cuts = np.searchsorted(classes, np.arange(model.classes)).tolist()
+    for i, j, low, high in zip(cuts, cuts[1:], model.starts.tolist(), model.starts[1:].tolist()):
+        if i < j:
+            softmax(slice(i, j), tokens[i:j] - low, w["word"][:, low:high], w["word_bias"][low:high],
+                    some["word"][:, low:high], some["word_bias"][low:high])
+    found, d_states = np.empty_like(p), np.empty_like(dh)
+    found[order], d_states[order] = np.log(np.maximum(p, 1e-30)), dh
+    return found, d_states
 
 
 def _lanes(lengths: np.ndarray, count: int) -> list[list[int]]:
@@ -183,26 +187,33 @@ class Fitter:
             inside = at + np.arange(window)[:, None] < sizes
             place = np.where(inside, lane_start + at + np.arange(window)[:, None], 0)
             tokens, fresh = flat[place], (~first[place]).astype(np.float32)
-            before, saved = [], []
+            before = np.empty((window, active, n), np.float32)
+            reset, keep, new, g_new = (np.empty_like(before) for _ in range(4))
             for t in range(window):
-                h = h * fresh[t][:, None]
-                before.append(h)
-                h, parts = _step(w, w["input"][tokens[t]], h)
-                saved.append(parts)
+                before[t] = h = h * fresh[t][:, None]
+                h, (reset[t], keep[t], new[t], g_new[t]) = _step(w, w["input"][tokens[t]], h)
             grads = {k: np.zeros_like(v) for k, v in w.items()}
-            _, dout = _output(model, np.concatenate(before), tokens.ravel(), inside.ravel().astype(np.float32), grads)
-            dout = dout.reshape(window, active, n)
+            states = before.reshape(-1, n)
+            _, d_out = _output(model, states, tokens.ravel(), inside.ravel().astype(np.float32), grads)
+            d_out = d_out.reshape(window, active, n)
+            # How much each gate's input changes the new state.
+            by_new = (1 - keep) * (1 - new * new)
+            by_keep = (before - new) * keep * (1 - keep)
+            by_reset = g_new * reset * (1 - reset)
             dh = np.zeros_like(h)
-            d_input = np.empty((window, active, 3 * n), np.float32)
+            d_input, d_state = (np.empty((window, active, 3 * n), np.float32) for _ in range(2))
             for t in reversed(range(window)):
-                reset, keep, new, g_new = saved[t]
-                d_new = dh * (1 - keep) * (1 - new * new)
-                d_keep = dh * (before[t] - new) * keep * (1 - keep)
-                d_reset = d_new * g_new * reset * (1 - reset)
-                d_g = np.concatenate([d_reset, d_keep, d_new * reset], axis=1)
-                d_input[t] = np.concatenate([d_reset, d_keep, d_new], axis=1)
-                grads["state"] += before[t].T @ d_g
-                dh = (dh * keep + d_g @ w["state"].T + dout[t]) * fresh[t][:, None]
+                d_new = dh * by_new[t]
+                d_input[t, :, :n] = d_new * by_reset[t]
+                d_input[t, :, n:2 * n] = dh * by_keep[t]
+                d_input[t, :, 2 * n:] = d_new
+                d_state[t, :, :2 * n] = d_input[t, :, :2 * n]
+                d_state[t, :, 2 * n:] = d_new * reset[t]
+                dh *= keep[t]
+                dh += d_state[t] @ w["state"].T
+                dh += d_out[t]
+                dh *= fresh[t][:, None]
+            grads["state"] += states.T @ d_state.reshape(-1, 3 * n)
             order = np.argsort(tokens.ravel(), kind="stable")
             found, starts = np.unique(tokens.ravel()[order], return_index=True)
             grads["input"][found] = np.add.reduceat(d_input.reshape(-1, 3 * n)[order], starts, axis=0)
@@ -211,11 +222,20 @@ class Fitter:
     def _update(self, grads: dict[str, np.ndarray], scale: float, rate: float) -> None:
         self.updates += 1
         for k, g in grads.items():
-            g = g * np.float32(scale)
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.001 * (g * g - self.square[k])
-            step = self.mean[k] / (1 - 0.9 ** self.updates)
-            self.model.weights[k] -= rate * step / (np.sqrt(self.square[k] / (1 - 0.999 ** self.updates)) + 1e-6)
+            mean, square = self.mean[k], self.square[k]
+            g *= np.float32(scale)
+            mean *= 0.9
+            mean += 0.1 * g
+            g *= g
+            g *= 0.001
+            square *= 0.999
+            square += g
+            np.sqrt(square, out=g)
+            g *= (1 - 0.999 ** self.updates) ** -0.5
+            g += 1e-6
+            np.divide(mean, g, out=g)
+            g *= rate / (1 - 0.9 ** self.updates)
+            self.model.weights[k] -= g
 
 
 def train(texts: list[np.ndarray], words: int, epochs: int = 3) -> Recurrent:

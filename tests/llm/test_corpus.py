@@ -230,7 +230,7 @@ def test_each_round_fits_other_texts(monkeypatch):
 
 
 def test_recurrent_model_is_a_distribution_and_uses_its_state(monkeypatch):
-    monkeypatch.setattr(recurrent, "CLASS_SIZE", 40)  # several classes among few words
+    monkeypatch.setattr(recurrent, "CLASSES", 5)  # several classes among few words
     texts = [np.array([1, 2] * 20 + [0]) if i % 2 else np.array([2, 1] * 20 + [0]) for i in range(200)]
     model = recurrent.train(texts, 90, epochs=6)
     for start in ([], [1, 2, 1]):
