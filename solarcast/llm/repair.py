@@ -51,14 +51,12 @@ def compress(ids: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
         pairs = _frequent_pairs(keys, slots, PAIRS_PER_PASS) if len(keys) else keys
         if not len(pairs):
             break
-        # Only keys that share a slot with a chosen pair are compared with the pairs.
-        chosen = np.zeros(1 << _SLOTS, bool)
-        chosen[_slots(pairs)] = True
-        near = np.flatnonzero(chosen[slots])
-        keys, inside = keys[near], inside[near]
-        rule = np.searchsorted(pairs, keys)
-        rule[rule == len(pairs)] = 0
-        hit = pairs[rule] == keys
+        # Each pair is found by its slot; of pairs that share one, the others wait for the next pass.
+        pairs = pairs[np.sort(np.unique(_slots(pairs), return_index=True)[1])]
+        rule_of = np.zeros(1 << _SLOTS, np.uint16)
+        rule_of[_slots(pairs)] = np.arange(len(pairs))
+        rule = rule_of[slots]
+        hit = np.flatnonzero(pairs[rule] == keys)
         at, rule = inside[hit], rule[hit]
         # In a run of overlapping matches every other one is replaced, from its start.
         starts = np.r_[True, np.diff(at) > 1]

@@ -85,13 +85,16 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 cuts = np.r_[0, np.cumsum(shard["doc_symbols"])].tolist()
                 doc_ids = [k if named else None for k, named in zip(shard["doc_id"].tolist(), shard["named"])]
                 for some in range(0, len(doc_ids), 500):
-                    ids = [grammar.decode(shard["symbols"][a:b]) for a, b in zip(cuts[some:some + 500], cuts[some + 1:])]
-                    sizes = np.array([len(i) for i in ids], np.int64)
+                    ends = cuts[some:some + 501]
+                    symbols = shard["symbols"][ends[0]:ends[-1]]
+                    data = grammar.decode(symbols).astype("<u4").tobytes()
+                    sizes = np.add.reduceat(grammar.size[symbols], np.array(ends[:-1]) - ends[0])
+                    at = np.r_[0, 4 * np.cumsum(sizes)].tolist()
                     starts = start + np.cumsum(sizes) - sizes
                     start += int(sizes.sum())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(doc_ids[some:some + 500], pa.int64()), pa.array(starts),
-                         pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())],
+                         pa.array([data[i:j] for i, j in zip(at, at[1:])], pa.binary())],
                         ["doc_id", "start", "ids"],
                     )
 
