@@ -17,7 +17,7 @@ STATE = 24
 # Classes of words; they grow with the words' rank, as frequent words are looked up most.
 CLASSES = 48
 LANES = 512
-WINDOW = 64
+WINDOW = 16
 
 
 @dataclass
