@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +68,12 @@ def pseudonym_key(spark: SparkSession) -> str:
     """The secret key of the pseudonyms, from ``spark.solarcast.pseudonym.key``.
 
     Without the setting a known key is used: fine for trying things out, but
-    then anyone can undo the pseudonyms.
+    then anyone can undo the pseudonyms, and a warning says so.
     """
-    return spark.conf.get("spark.solarcast.pseudonym.key", "not-a-secret")
+    key = spark.conf.get("spark.solarcast.pseudonym.key", None)
+    if not key:
+        logging.getLogger(__name__).warning("spark.solarcast.pseudonym.key is not set: anyone can undo these pseudonyms")
+    return key or "not-a-secret"
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -368,3 +368,16 @@ def test_long_words_and_many_secrets_take_seconds():
     finds = words.patterns()
     assert len(finds[0]) == 20_000 and (words.tagged(finds) > 0).sum() == 40_000
     assert time.time() - start < 20
+
+
+def test_a_missing_pseudonym_key_is_reported(spark, caplog):
+    from solarcast.llm.queries import pseudonym_key
+
+    pseudonym_key(spark)
+    assert "anyone can undo" in caplog.text
+    caplog.clear()
+    spark.conf.set("spark.solarcast.pseudonym.key", "made up for this test")
+    try:
+        assert pseudonym_key(spark) == "made up for this test" and not caplog.text
+    finally:
+        spark.conf.unset("spark.solarcast.pseudonym.key")
