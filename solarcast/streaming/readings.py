@@ -33,16 +33,17 @@ from solarcast.sources.schemas import PV_QUARTERS
 # Rows written more than this long after their slot ended are late.
 LATENESS_LIMIT = "6 HOURS"
 
-# Files of the log that one micro-batch takes at most.
-FILES_PER_BATCH = 32
-
 
 def reading_stream(spark: SparkSession, source_dir: str, file_glob: str | None = "pv_quarters.parquet",
-                   max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The reading log as a stream of new Parquet files.
 
     ``file_glob`` names the log in ``source_dir``: one file, or a folder whose
     files are then streamed. Without it every file in ``source_dir`` is read.
+
+    A micro-batch takes all files that have arrived unless
+    ``max_files_per_trigger`` limits them. Each batch rewrites the days it
+    touches, so a backlog cut into many batches would rewrite them many times.
     """
     if file_glob and paths.is_folder(spark, f"{source_dir.rstrip('/')}/{file_glob}"):
         source_dir, file_glob = f"{source_dir.rstrip('/')}/{file_glob}", None
@@ -90,15 +91,8 @@ class ReadingsSink:
         self.staged: list[str] = []  # staging folders made by this object
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        run = self.run
-        batch = batch.persist()  # read by the quarantine, late-row and merge writes
-        try:
-            self._apply(spark, run, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _apply(self, spark, run: Run, batch: DataFrame, batch_id: int) -> None:
+        # The batch is not cached: its files are cheap to read again, and a backlog may be larger than memory.
+        spark, run = batch.sparkSession, self.run
         split = rd.ingest(batch)
         split.quarantine.write.mode("overwrite").parquet(run.table_path(f"quarantine/batch={batch_id}"))
         accepted = split.accepted
