@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import re
 
 from pyspark.sql import functions as F
 
 from solarcast.constants import SITE_KEYS
 from solarcast.operators import lasso
 from solarcast.operators import timeseries as tsr
+from solarcast.operators import tuning
 from solarcast.plans.features import materialized_view
 from solarcast.plans.forecast import forecast_rows
 from solarcast.plans.inputs import feature_view
@@ -63,3 +66,15 @@ def test_moment_aggregate_is_code_generated(spark):
     final = plan_text(moments, "simple")
     assert "isFinalPlan=true" in final
     assert "*(" in final.split("HashAggregate")[0].splitlines()[-1]
+
+
+def test_feature_view_moves_site_quarters_once(spark):
+    text = plan_text(feature_view(spark, data_dir("sf0.001")))
+    assert re.search(r"hashpartitioning\(site_id#\d+L?, _hour#", text)
+    assert not re.search(r"hashpartitioning\(site_id#\d+L?, ts#", text)
+
+
+def test_models_and_their_scores_come_from_one_pass(spark):
+    view, day = feature_view(spark, data_dir("sf0.001")), dt.date(2025, 6, 25)
+    fits = tuning.fold_fits(tuning.history_columns(view, [day], SITE_KEYS), [day], SITE_KEYS)
+    assert plan_text(tuning.cv_scores(fits, ["as_of", *SITE_KEYS]), "simple").count("pv_quarters.parquet") == 1

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from solarcast.operators import tuning
 from solarcast.operators.timeseries import split_rows, split_runs
 from solarcast.plans import features, replay
 from solarcast.plans.backtest import rolling_forecasts
@@ -45,3 +47,13 @@ def test_replayed_views_are_stored_once_for_all_runs(spark, scratch):
     stored = spark.read.parquet(f"{out}/views")
     assert stored.count() == stored.select("site_id", "ts").distinct().count() > 0
     assert stored.select(F.size("pv_power_w_avg")).distinct().collect() == [(3,)]
+
+
+def test_series_cut_by_batches_are_put_together(monkeypatch):
+    monkeypatch.setattr(tuning, "ROWS_AT_ONCE", 4)
+    sites = [None, None, 1, 1, 1, 1, 1, 1, 2, 3, 3, 3]
+    batches = pa.table({"site_id": sites, "n": range(12)}).to_batches(max_chunksize=3)
+    found = [(rows["site_id"].to_pylist(), starts) for rows, starts in tuning._whole_series(iter(batches), ["site_id"])]
+    assert [site for rows, _ in found for site in rows] == sites
+    series = [rows[a:b] for rows, starts in found for a, b in zip(starts, starts[1:])]
+    assert series == [[None] * 2, [1] * 6, [2], [3] * 3]
