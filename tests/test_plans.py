@@ -16,6 +16,7 @@ from solarcast.operators import tuning
 from solarcast.plans.features import materialized_view
 from solarcast.plans.forecast import forecast_rows
 from solarcast.plans.inputs import feature_view
+from solarcast.plans.readings import duplicate_report
 from solarcast.plans.run import Run
 
 from .conftest import data_dir
@@ -78,3 +79,8 @@ def test_models_and_their_scores_come_from_one_pass(spark):
     view, day = feature_view(spark, data_dir("sf0.001")), dt.date(2025, 6, 25)
     fits = tuning.fold_fits(tuning.history_columns(view, [day], SITE_KEYS), [day], SITE_KEYS)
     assert plan_text(tuning.cv_scores(fits, ["as_of", *SITE_KEYS]), "simple").count("pv_quarters.parquet") == 1
+
+
+def test_duplicate_report_holds_no_table_of_slots(spark):
+    keys = re.findall(r"Keys \[\d+\]: (.*)", plan_text(duplicate_report(spark, data_dir("sf0.001"))))
+    assert keys and all("inverter_id" not in k for k in keys)
