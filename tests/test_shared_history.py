@@ -13,10 +13,12 @@ from solarcast.operators import tuning
 from solarcast.operators.timeseries import split_rows, split_runs
 from solarcast.plans import features, replay
 from solarcast.plans.backtest import rolling_forecasts
+from solarcast.plans.inputs import feature_view
 from solarcast.plans.run import Run
 from solarcast.plans.training import train, train_runs
 
 from .conftest import data_dir
+from .helpers import assert_same_rows
 
 
 def test_runs_on_a_shared_history_equal_runs_of_their_own(spark):
@@ -49,6 +51,16 @@ def test_replayed_views_are_stored_once_for_all_runs(spark, scratch):
     assert stored.select(F.size("pv_power_w_avg")).distinct().collect() == [(3,)]
 
 
+def test_a_replay_stores_one_feature_table(spark, scratch):
+    out = os.path.join(scratch, "one-table")
+    rows = replay.morning_forecast_update(spark, data_dir("sf0.001"), "2025-06-27", "2025-06-28", out_path=out)
+    assert set(os.listdir(out)) == {"views", "fits", "cv_scores", "evening", "morning", "reports"}
+    stored, today = spark.read.parquet(f"{out}/views"), feature_view(spark, data_dir("sf0.001")).filter("ts < '2025-06-29'")
+    columns = ["site_id", "ts", "is_daylight", "sun_elevation_deg", "price_sek_kwh"]
+    assert_same_rows(stored.select(*columns, "actual"), today.select(*columns, F.col("pv_power_w_avg").alias("actual")).toPandas())
+    assert rows.filter("n_rows > 0").count() > 0
+
+
 def test_series_cut_by_batches_are_put_together(monkeypatch):
     monkeypatch.setattr(tuning, "ROWS_AT_ONCE", 4)
     sites = [None, None, 1, 1, 1, 1, 1, 1, 2, 3, 3, 3]
