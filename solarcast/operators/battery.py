@@ -78,16 +78,19 @@ def size_study(quarters: DataFrame, sizes: Sequence[float]) -> DataFrame:
     """Per site and battery size: the income of all days with the best plan for each day.
 
     ``quarters`` has site_id, day, ts, energy_kwh and price_sek_kwh. The prices
-    ahead are looked up once for all sizes.
+    ahead are looked up once for all sizes, and the sizes are planned side by
+    side: quarters are neither repeated nor sorted again per size.
     """
     keys = ["site_id", "day"]
-    outlook = with_sale_outlook(quarters, keys)
-    sized = outlook.withColumn("battery_kwh", F.explode(F.array(*[F.lit(float(s)) for s in sizes])))
-    planned = with_battery_plan(sized, [*keys, "battery_kwh"], F.col("battery_kwh"))
-    days = planned.groupBy(*keys, "battery_kwh").agg(
-        F.sum(F.col("energy_kwh") * F.col("price_sek_kwh")).alias("plain"), F.sum("gain_sek").alias("gain")
+    planned = with_sale_outlook(quarters, keys)
+    for i, size in enumerate(sizes):
+        planned = with_battery_plan(planned, keys, F.lit(float(size))).withColumnRenamed("gain_sek", f"_gain_{i}")
+        planned = planned.drop("stored_kwh", "released_kwh", "level_kwh")
+    gains = [F.struct(F.lit(float(s)).alias("battery_kwh"), F.sum(f"_gain_{i}").alias("gain")) for i, s in enumerate(sizes)]
+    days = planned.groupBy(*keys).agg(
+        F.sum(F.col("energy_kwh") * F.col("price_sek_kwh")).alias("plain"), F.array(*gains).alias("_gains")
     )
-    totals = days.groupBy("site_id", "battery_kwh").agg(
+    totals = days.select(*keys, "plain", F.inline("_gains")).groupBy("site_id", "battery_kwh").agg(
         F.count("*").alias("n_days"),
         F.coalesce(F.sum("plain"), F.lit(0.0)).alias("plain_value_sek"),
         F.greatest(F.sum("gain"), F.lit(0.0)).alias("gain_sek"),

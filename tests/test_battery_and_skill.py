@@ -73,6 +73,12 @@ def test_size_study_adds_up_the_best_days(spark, days):
         assert r["value_sek"] == pytest.approx(sum(best_income(day, int(size)) for day in own))
 
 
+def test_sizes_are_planned_side_by_side(spark):
+    schema = "site_id long, day date, ts timestamp_ntz, energy_kwh double, price_sek_kwh double"
+    plan = battery.size_study(spark.createDataFrame([], schema), [1, 6])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")  # rows are repeated per size only once a day is one row
+
+
 def test_skill_compares_with_the_day_before_last(spark):
     at = lambda day, q: START + dt.timedelta(days=day) + q * QUARTER
     power = [(1, at(0, 0), 10.0), (1, at(0, 1), 20.0), (1, at(0, 2), None), (1, at(2, 0), 14.0), (1, at(2, 1), 20.0),
