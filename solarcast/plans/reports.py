@@ -16,12 +16,12 @@ from solarcast.constants import (
 )
 from solarcast.functions.solar import slot_energy_kwh, sum_or_zero
 from solarcast.functions.time import clock_window, day_lit, day_of, days_between, midnight, on_day_rows, to_date_value
-from solarcast.operators.readings import reading_versions
-from solarcast.operators.versions import known_at
+from solarcast.operators.features import quarter_feature_view
+from solarcast.operators.readings import reading_versions, site_power_then_and_now
 from solarcast.plans.backtest import rolling_forecasts, rows_of_days
 from solarcast.plans.features import materialized_view
 from solarcast.plans.forecast import forecast_day, forecast_rows, report_from_forecast
-from solarcast.plans.inputs import accepted_readings, feature_view
+from solarcast.plans.inputs import accepted_readings, feature_view, latest_weather, table
 from solarcast.plans.run import Run
 from solarcast.plans.training import train
 from solarcast.sources import report_store as rs
@@ -164,13 +164,20 @@ def forecast_vs_actual_store(spark: SparkSession, tables_dir: str, first_target:
     return compare_store(rs.read_store(spark, store))
 
 
-def published_power(changes: DataFrame, minute_of_day: int = 23 * 60 + 59) -> DataFrame:
-    """Site power per quarter-hour as it was known at that minute of the quarter's own day.
+def published_and_current(spark: SparkSession, tables_dir: str, run: Run, minute_of_day: int = 23 * 60 + 59) -> tuple[DataFrame, DataFrame]:
+    """The feature table with the power known at that minute of each quarter's own day, and with today's.
 
-    ``changes`` are the reading versions: every quarter has one moment, so one pass gives all days.
+    Every quarter has one such moment, so one pass over the reading versions
+    gives all days. Both are views of one table stored in ``run``.
     """
     moment = midnight(day_of("ts")) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minute_of_day))
-    return changes.filter(known_at(moment)).groupBy("site_id", "ts").agg(F.sum(TARGET).alias(TARGET))
+    power = site_power_then_and_now(reading_versions(accepted_readings(spark, tables_dir)), [moment])
+    power = power.withColumn(TARGET, F.col(TARGET)[0])
+    view = quarter_feature_view(
+        power, latest_weather(spark, tables_dir), table(spark, tables_dir, "sun_hourly"),
+        table(spark, tables_dir, "sites"), table(spark, tables_dir, "spot_prices"), ["actual"])
+    stored = run.save(view.withColumn("day", day_of("ts")), "features")
+    return stored.drop("actual"), stored.drop(TARGET).withColumnRenamed("actual", TARGET)
 
 
 def revise_outcomes(store_path: str, view: DataFrame, first_day, last_day, run: Run) -> DataFrame:
@@ -206,8 +213,7 @@ def outcome_report_revisions(spark: SparkSession, tables_dir: str, first_day: st
     First stores every day's report as it was known at 23:59 of the day.
     """
     run = Run(spark, "outcome_report_revisions", out_path)
-    view = materialized_view(spark, tables_dir, run)
-    then = view.drop(TARGET).join(published_power(reading_versions(accepted_readings(spark, tables_dir))), ["site_id", "ts"], "left")
+    then, view = published_and_current(spark, tables_dir, run)
     store = store_path or run.table_path("reports")
     days = [(KIND_OUTCOME, day) for day in days_between(first_day, last_day)]
     rs.write_reports(rs.report_rows(backfill_rows(then, first_day, last_day), KIND_OUTCOME, date_col="report_date"), store, days)

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from solarcast.constants import SITE_KEYS
 from solarcast.operators import battery, lasso, new_sites, sun
+from solarcast.operators import readings as rd
 from solarcast.operators import timeseries as tsr
 from solarcast.plans import new_sites as new_site_jobs
 from solarcast.plans import features, publish, ranges, replay, reports
 from solarcast.plans.backtest import battery_plan_outcome, first_usable_day
 from solarcast.plans.incremental import model_daily_update
-from solarcast.plans.inputs import table
+from solarcast.plans.inputs import accepted_readings, feature_view, table
 from solarcast.plans.run import Run
 from solarcast.sources.report_store import read_store
 
 from .conftest import data_dir
+from .helpers import assert_same_rows
 
 START = dt.datetime(2025, 6, 1)
 QUARTER = dt.timedelta(minutes=15)
@@ -141,6 +143,17 @@ def test_morning_forecasts_change_only_with_newer_weather(spark, scratch):
         assert (energy_kwh[r.site_id, r.target_day] or 0) * 0.25 / 1000 == pytest.approx(r.morning_kwh)
 
 
+def test_revisions_store_one_feature_table_with_both_powers(spark, scratch):
+    run, folder = Run(spark, "both-powers", f"{scratch}/both-powers"), data_dir("odd")
+    then, now = reports.published_and_current(spark, folder, run)
+    assert_same_rows(now.select("site_id", "ts", "pv_power_w_avg", "is_daylight"),
+                     feature_view(spark, folder).select("site_id", "ts", "pv_power_w_avg", "is_daylight").toPandas())
+    for day in ("2025-06-10", "2025-06-20"):
+        known = rd.site_quarter_power(rd.readings_as_of(accepted_readings(spark, folder), dt.datetime.fromisoformat(f"{day}T23:59")))
+        own = lambda rows: rows.filter(F.to_date("ts") == day).filter("pv_power_w_avg is not null").select("site_id", "ts", "pv_power_w_avg")
+        assert_same_rows(own(then), own(known).toPandas())
+
+
 def test_revised_reports_need_no_second_revision(spark, scratch):
     folder, out = data_dir("sf0.001"), f"{scratch}/revisions"
     rows = reports.outcome_report_revisions(spark, folder, "2025-06-20", "2025-06-28", out_path=out).collect()
