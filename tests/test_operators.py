@@ -17,6 +17,7 @@ from solarcast.functions.time import clock_window, in_day, midnight, parse_hour_
 from solarcast.operators import readings as rd
 from solarcast.operators import timeseries as tsr
 from solarcast.operators import tuning
+from solarcast.operators import weather as wx
 from solarcast.operators.metrics import regression_metrics
 from solarcast.plans.forecast import forecast_hourly_energy
 from solarcast.sources import report_store as rs
@@ -314,3 +315,15 @@ def test_inverter_gap_runs_match_a_quarter_by_quarter_scan(spark, min_quarters):
     rows = sorted(tuple(r) for r in got.collect())
     expected = _gap_runs_by_scanning(readings, sun, sites, "2025-06-01", "2025-06-04", min_quarters)
     assert rows == expected and expected
+
+
+def test_versions_are_sorted_only_once_they_are_together(spark):
+    """Sorting before the shuffle would hold whole input splits in memory."""
+    log = spark.createDataFrame([], "site_id long, inverter_id long, ts timestamp_ntz, pv_power_w_avg double, is_daylight int, recorded_at timestamp_ntz")
+    measures = ", ".join(f"{c} double" for c in wx.MEASURES)
+    weather = spark.createDataFrame([], f"site_id long, hour_ts string, issued_at timestamp_ntz, {measures}, weather_symbol string")
+    codes = spark.createDataFrame([], "symbol string, code int")
+    for chosen, key in ((rd.latest_writes(log), "inverter_id"), (wx.latest_issue(weather, codes), "site_id")):
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+        sorted_last, before = plan.split(f"Exchange hashpartitioning({key}")
+        assert "DESC NULLS LAST" in sorted_last and "DESC NULLS LAST" not in before
