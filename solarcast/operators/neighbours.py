@@ -6,16 +6,22 @@ three times as wide as the one before. A site searches at the first size whose
 smallest cell of its own that holds enough sites. In space there is no seam at
 the date line and no pole. Dense areas are so searched in small cells, and
 sparse ones in large cells, without comparing all sites with each other.
+The smaller cell also tells how far away the nearest others can be at most.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 # Edges of the cells in units of the radius: from about a kilometre to more than the whole sphere.
 CELL_EDGES = [1.6e-4 * 3**i for i in range(10)]
+# Metres within which a search at each size finds enough sites: the diagonal of the next smaller cell, rounded up. The last
+# size is also searched when no cell holds enough sites, so it has no limit.
+REACH_M = [0, *[math.ceil(2 * EARTH_RADIUS_M * math.asin(min(1.0, e * math.sqrt(3) / 2))) + 1 for e in CELL_EDGES[:-2]], 2**31 - 1]
 
 
 def distance_m(lat1, lon1, lat2, lon2) -> Column:
@@ -34,13 +40,8 @@ def _cells(sites: DataFrame) -> DataFrame:
     return sites.select("*", F.inline(sizes))
 
 
-def nearest_sites(sites: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` nearest other sites of each site: ``site_id``, ``neighbour_id`` and ``distance_m``.
-
-    Ties in whole metres go to the smaller site_id. ``sites`` has unique ids
-    with latitude and longitude. At one place only the first ``count + 1`` ids
-    can be anyone's neighbours, so places shared by very many sites cost no more than others.
-    """
+def near_pairs(sites: DataFrame, count: int = 5) -> DataFrame:
+    """Pairs of sites that hold the ``count`` nearest others of each site, and few more: ``site_id``, ``neighbour_id`` and ``distance_m``."""
     cell = ["size", "x", "y", "z"]
     place = Window.partitionBy("latitude", "longitude").orderBy("site_id")
     ranked = sites.select("site_id", "latitude", "longitude").withColumn("_at", F.row_number().over(place))
@@ -54,11 +55,24 @@ def nearest_sites(sites: DataFrame, count: int = 5) -> DataFrame:
     around = _cells(ranked.drop("_at")).join(searched, "site_id").filter(F.col("size") == F.col("level"))
     for axis in "xyz":
         around = around.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
+    # Comparing is the work, not moving the few sites: deal it out over all partitions.
+    around = around.repartition(int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
     others = found.select(*cell, F.col("site_id").alias("neighbour_id"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     pairs = around.join(others, cell).filter(F.col("site_id") != F.col("neighbour_id")).select(
-        "site_id", "neighbour_id", distance_m("latitude", "longitude", "_lat", "_lon").alias("distance_m"))
+        "site_id", "neighbour_id", "size", distance_m("latitude", "longitude", "_lat", "_lon").alias("distance_m"))
+    reach = F.array(*[F.lit(m) for m in REACH_M])[F.col("size")]
+    return pairs.filter(F.col("distance_m") <= reach).drop("size")
+
+
+def nearest_sites(sites: DataFrame, count: int = 5) -> DataFrame:
+    """The ``count`` nearest other sites of each site: ``site_id``, ``neighbour_id`` and ``distance_m``.
+
+    Ties in whole metres go to the smaller site_id. ``sites`` has unique ids
+    with latitude and longitude. At one place only the first ``count + 1`` ids
+    can be anyone's neighbours, so places shared by very many sites cost no more than others.
+    """
     nearest = Window.partitionBy("site_id").orderBy("distance_m", "neighbour_id")
-    return pairs.withColumn("_rank", F.row_number().over(nearest)).filter(F.col("_rank") <= count).drop("_rank")
+    return near_pairs(sites, count).withColumn("_rank", F.row_number().over(nearest)).filter(F.col("_rank") <= count).drop("_rank")
 
 
 def compare_with_neighbours(factors: DataFrame, neighbours: DataFrame, threshold: float = 0.8) -> DataFrame:

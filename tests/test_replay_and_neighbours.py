@@ -92,6 +92,13 @@ def test_nearest_sites_equal_comparison_of_all(spark, n):
         assert found[i] == sorted((_distance(p, q), j) for j, q in enumerate(places) if j != i)[:5]
 
 
+def test_few_pairs_are_left_to_rank(spark):
+    """Made-up sites on a grid: of all that the cells around a site hold, only a part can be its nearest."""
+    sites = spark.range(1600).selectExpr("id as site_id", "55 + (id % 40) / 20 as latitude", "15 + floor(id / 40) / 12 as longitude")
+    fewest, mean = nb.near_pairs(sites).groupBy("site_id").count().agg(F.min("count"), F.avg("count")).first()
+    assert fewest >= 5 and mean < 1600 / 4
+
+
 def test_neighbour_comparison_by_hand(spark):
     day = dt.date(2025, 6, 1)
     factors = spark.createDataFrame([(1, day, 0.1), (2, day, 0.2), (3, day, 0.3), (4, day, 0.0)], "site_id long, day date, capacity_factor double")
