@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from solarcast.operators.lasso import solve_lasso
+from solarcast.operators.lasso import enumerate_signs, settle_signs, solve_lasso
 
 
 def test_dependent_features_are_solved():
@@ -24,3 +24,17 @@ def test_dependent_features_are_solved():
     a = alphas[:, None]
     off = np.where(w != 0, np.abs(slope - a * np.sign(w)), np.maximum(np.abs(slope) - a, 0))
     assert off.max() < 1e-6
+
+
+def test_corrected_signs_solve_nearly_equal_features():
+    """Made-up features that differ little, on which coordinate descent creeps."""
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(300, 80, 1)) + 0.05 * draw.normal(size=(300, 80, 6))
+    x = (x - x.mean(axis=1, keepdims=True)) / x.std(axis=1, keepdims=True)
+    y = x @ draw.normal(size=6) + draw.normal(size=(300, 80))
+    G, c = np.einsum("bni,bnj->bij", x, x) / 80, np.einsum("bni,bn->bi", x, y) / 80
+    alphas = np.resize((0.001, 0.01, 0.1), 300)
+    w, ok = settle_signs(G, c, alphas, np.sign(c))
+    expected, solved = enumerate_signs(G, c, alphas)
+    assert solved.all() and ok.mean() > 0.9
+    np.testing.assert_allclose(w[ok], expected[ok], rtol=1e-9, atol=1e-9)
